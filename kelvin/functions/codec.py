@@ -40,5 +40,6 @@ def decoded_text(data: Column) -> Column:
 
 
 def encode_text(text: Column) -> Column:
-    """Base64 of the UTF-8 bytes of ``text``, without line breaks."""
-    return F.base64(F.encode(text, "UTF-8"))
+    """Base64 of the UTF-8 bytes of ``text``, without line breaks (Spark's
+    encoder may wrap long output into lines)."""
+    return F.regexp_replace(F.base64(F.encode(text, "UTF-8")), r"[\r\n]", "")

@@ -25,7 +25,7 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,63 +158,77 @@ def core_fields(record: Column) -> Column:
     return F.from_json(record, CORE_FIELDS)
 
 
+# JSON type names by the leading word of ``schema_of_variant``.
+_VARIANT_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
+
 def json_type(v: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, null, object or array."""
-    s = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    """The JSON type of a variant: string, number, boolean, null, object or
+    array; null for SQL null."""
+    lookup = F.create_map(*[F.lit(x) for kv in _VARIANT_TYPES.items() for x in kv])
+    head = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
+    return F.coalesce(lookup[head], F.lit("number"))
 
 
-def _variant_string(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "string")
+def with_field_forms(df: DataFrame, fields: str, names: list[str]) -> DataFrame:
+    """Add, for each variant field ``fields.<n>``, its JSON type as ``_<n>_t``
+    and its text as ``_<n>_s`` (a string's own text, a number or boolean as
+    JSON text).  Later steps refer to these columns by name, so each field
+    is inspected once per row."""
+    cols = {}
+    for n in names:
+        v = F.col(fields)[n]
+        cols[f"_{n}_t"] = json_type(v)
+        cols[f"_{n}_s"] = F.try_variant_get(v, "$", "string")
+    return df.withColumns(cols)
 
 
-def device_text(v: Column) -> Column:
-    """device_id as text: a string verbatim, a number or boolean as JSON text."""
-    t = json_type(v)
-    return F.when(t.isin("string", "number", "boolean"), _variant_string(v))
+def drop_field_forms(df: DataFrame, names: list[str]) -> DataFrame:
+    return df.drop(*[f"_{n}_{k}" for n in names for k in ("t", "s")])
 
 
-def device_text_any(v: Column) -> Column:
-    """device_id as text for the hot path: any non-null value; objects as JSON."""
-    t = json_type(v)
-    return F.when(t.isin("string", "number", "boolean"), _variant_string(v)).when(
-        t.isin("object", "array"), F.to_json(v)
-    )
+def _t(n: str) -> Column:
+    return F.col(f"_{n}_t")
 
 
-def numeric_double(v: Column) -> Column:
-    """The double of a JSON number or of numeric text; null otherwise."""
-    t = json_type(v)
-    txt = _variant_string(v)
-    return (
-        F.when(t == "number", F.try_variant_get(v, "$", "double"))
-        .when((t == "string") & txt.rlike(NUMERIC_TEXT), F.trim(txt).try_cast("double"))
+def _s(n: str) -> Column:
+    return F.col(f"_{n}_s")
+
+
+def device_text(n: str = "device_id") -> Column:
+    """Field ``n`` as device text: a string verbatim, a number or boolean as
+    JSON text; null otherwise."""
+    return F.when(_t(n).isin("string", "number", "boolean"), _s(n))
+
+
+def device_text_any(n: str = "device_id") -> Column:
+    """Device text for the hot path: any non-null value; objects as JSON."""
+    return F.when(_t(n).isin("string", "number", "boolean", "object", "array"), _s(n))
+
+
+def _numeric_text(n: str) -> Column:
+    """The text of a JSON number, or numeric text in a string; null otherwise."""
+    return F.when(
+        (_t(n) == "number") | ((_t(n) == "string") & _s(n).rlike(NUMERIC_TEXT)), F.trim(_s(n))
     )
 
 
-def numeric_decimal(v: Column) -> Column:
+def numeric_double(n: str) -> Column:
+    """The double of a JSON number or of numeric text (NaN and infinities
+    included); null otherwise."""
+    return _numeric_text(n).try_cast("double")
+
+
+def numeric_decimal(n: str) -> Column:
     """Exact decimal(38,18) of a JSON number or numeric text, rounded half up.
 
     Null for non-numeric values, NaN, infinities and values with 20 or more
     integer digits.
     """
-    t = json_type(v)
-    txt = _variant_string(v)
-    d = (
-        F.when(t == "number", F.try_variant_get(v, "$", "decimal(38,18)"))
-        .when((t == "string") & txt.rlike(NUMERIC_TEXT), F.trim(txt).try_cast("decimal(38,18)"))
-    )
-    return F.when(F.abs(d) < F.lit(10**19).cast("decimal(38,18)"), d)
+    d = _numeric_text(n).try_cast("decimal(38,18)")
+    return F.when(F.abs(d) < F.lit("10000000000000000000").cast("decimal(38,18)"), d)
 
 
-def is_missing(v: Column) -> Column:
-    """A field that is absent or JSON null."""
-    return v.isNull() | F.is_variant_null(v)
+def is_missing(n: str) -> Column:
+    """Field ``n`` is absent or JSON null."""
+    return _t(n).isNull() | (_t(n) == "null")

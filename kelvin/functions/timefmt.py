@@ -71,3 +71,16 @@ def day_filter(date: str) -> Column:
     """Predicate on the integer partition columns selecting one local day."""
     y, m, d = parse_day(date)
     return (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)
+
+
+# Offset of the fleet's local zone from UTC, in seconds (Tokyo: UTC+9, no
+# daylight saving).
+LOCAL_OFFSET_S = 9 * 3600
+
+
+def local_midnight_epoch(date: str) -> int:
+    """Unix seconds of local midnight starting ``date`` ('YYYY-MM-DD')."""
+    import datetime as _dt
+
+    y, m, d = parse_day(date)
+    return (_dt.date(y, m, d) - _dt.date(1970, 1, 1)).days * 86400 - LOCAL_OFFSET_S

@@ -20,6 +20,7 @@ from pyspark.sql import Window
 
 from kelvin.functions import json_records as J
 from kelvin.functions import timefmt
+from kelvin.functions.rows import keep
 
 TEMP_LOW = -50.0
 TEMP_HIGH = 100.0
@@ -53,13 +54,16 @@ def type_readings(records: DataFrame) -> DataFrame:
     """
     obj = (~F.col("malformed")) & J.is_object(F.col("record"))
     fields = F.when(obj, J.core_fields(F.col("record")))
-    typed = records.withColumn("_f", fields).withColumns(
+    names = ["device_id", "temperature", "timestamp"]
+    forms = J.with_field_forms(records.withColumn("_f", fields), "_f", names)
+    typed = forms.withColumns(
         {
-            "device_id": J.device_text(F.col("_f.device_id")),
-            "temperature": J.numeric_double(F.col("_f.temperature")),
-            "timestamp": J.numeric_double(F.col("_f.timestamp")),
+            "device_id": J.device_text("device_id"),
+            "temperature": J.numeric_double("temperature"),
+            "timestamp": J.numeric_double("timestamp"),
         }
     )
+    typed = J.drop_field_forms(typed, names)
     reason = (
         F.when(F.col("malformed"), F.lit("malformed"))
         .when(~J.is_object(F.col("record")), F.lit("not_object"))
@@ -72,12 +76,12 @@ def type_readings(records: DataFrame) -> DataFrame:
 
 def filter_valid(df: DataFrame) -> DataFrame:
     """Readings whose three fields all converted (an empty device_id passes)."""
-    return df.filter(F.col("valid"))
+    return keep(df, F.col("valid"))
 
 
 def filter_invalid(df: DataFrame) -> DataFrame:
     """The exact complement of ``filter_valid``: the dead letters."""
-    return df.filter(~F.col("valid"))
+    return keep(df, ~F.col("valid"))
 
 
 def with_event_time(df: DataFrame, tz: str = timefmt.LOCAL_TZ) -> DataFrame:
@@ -87,7 +91,7 @@ def with_event_time(df: DataFrame, tz: str = timefmt.LOCAL_TZ) -> DataFrame:
 
 def filter_event_time(df: DataFrame) -> DataFrame:
     """Drop readings whose epoch did not convert to a time."""
-    return df.filter(F.col("event_time").isNotNull())
+    return keep(df, F.col("event_time").isNotNull())
 
 
 def in_temperature_range(t: Column, lo: float = TEMP_LOW, hi: float = TEMP_HIGH) -> Column:
@@ -96,7 +100,7 @@ def in_temperature_range(t: Column, lo: float = TEMP_LOW, hi: float = TEMP_HIGH)
 
 
 def filter_temperature_range(df: DataFrame, lo: float = TEMP_LOW, hi: float = TEMP_HIGH) -> DataFrame:
-    return df.filter(in_temperature_range(F.col("temperature"), lo, hi))
+    return keep(df, in_temperature_range(F.col("temperature"), lo, hi))
 
 
 def dedup_order(extra: list[str] | None = None) -> list[Column]:

@@ -23,6 +23,7 @@ from pyspark.sql import Window
 from kelvin.functions import codec
 from kelvin.functions import json_records as J
 from kelvin.functions import timefmt
+from kelvin.functions.rows import keep
 
 ITEM_COLUMNS = ["device_id", "event_ts", "temperature", "raw", "expires_at", "seq"]
 DECIMAL = "decimal(38,18)"
@@ -39,7 +40,7 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``is_object`` and the variant ``fields`` of a payload holding exactly
     one JSON object (null otherwise)."""
     recs = J.json_records(F.col(payload))
-    first = recs.getItem(0)
+    first = F.get(recs, 0)
     one_object = (
         (F.size(recs) == 1) & (~first["malformed"]) & J.is_object(first["record"])
     )
@@ -51,33 +52,41 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
 def classify(df: DataFrame, data: str = "data") -> DataFrame:
     """Decode, parse and classify records: adds payload, fields, outcome, reason,
     device_id, event_ts, temperature (exact decimals) for accepted records."""
-    d = parse_payloads(decode_envelopes(df, data))
-    f = F.col("fields")
-    ts_dec = J.numeric_decimal(f["timestamp"])
-    temp_missing = J.is_missing(f["temperature"])
-    temp_dec = J.numeric_decimal(f["temperature"])
+    names = ["device_id", "temperature", "timestamp"]
+    d = J.with_field_forms(parse_payloads(decode_envelopes(df, data)), "fields", names)
+    d = d.withColumns(
+        {
+            "_ts_dec": J.numeric_decimal("timestamp"),
+            "_temp_missing": J.is_missing("temperature"),
+            "_temp_dec": J.numeric_decimal("temperature"),
+            "_key_missing": J.is_missing("device_id") | J.is_missing("timestamp"),
+            "_dev": J.device_text_any("device_id"),
+        }
+    )
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(~F.col("is_object"), F.lit("bad_json"))
-        .when(J.is_missing(f["device_id"]) | J.is_missing(f["timestamp"]), F.lit("missing_key"))
-        .when(ts_dec.isNull() | (~temp_missing & temp_dec.isNull()), F.lit("bad_number"))
+        .when(F.col("_key_missing"), F.lit("missing_key"))
+        .when(F.col("_ts_dec").isNull() | (~F.col("_temp_missing") & F.col("_temp_dec").isNull()),
+              F.lit("bad_number"))
     )
+    d = d.withColumn("reason", reason)
     outcome = (
-        F.when(reason.isNull(), F.lit("accepted"))
-        .when(reason == "missing_key", F.lit("skipped"))
+        F.when(F.col("reason").isNull(), F.lit("accepted"))
+        .when(F.col("reason") == "missing_key", F.lit("skipped"))
         .otherwise(F.lit("failed"))
     )
-    accepted = outcome == "accepted"
-    return (
-        d.withColumn("reason", reason)
-        .withColumn("outcome", outcome)
-        .withColumns(
+    d = d.withColumn("outcome", outcome)
+    accepted = F.col("outcome") == "accepted"
+    return J.drop_field_forms(
+        d.withColumns(
             {
-                "device_id": F.when(accepted, J.device_text_any(f["device_id"])),
-                "event_ts": F.when(accepted, ts_dec),
-                "temperature": F.when(accepted & ~temp_missing, temp_dec),
+                "device_id": F.when(accepted, F.col("_dev")),
+                "event_ts": F.when(accepted, F.col("_ts_dec")),
+                "temperature": F.when(accepted & ~F.col("_temp_missing"), F.col("_temp_dec")),
             }
-        )
+        ).drop("_ts_dec", "_temp_missing", "_temp_dec", "_key_missing", "_dev"),
+        names,
     )
 
 
@@ -88,7 +97,7 @@ def expires_at(event_ts: Column, retention_s: int = timefmt.RETENTION_S) -> Colu
 
 def shape_items(classified: DataFrame, seq: str = "seq", retention_s: int = timefmt.RETENTION_S) -> DataFrame:
     """Accepted records as sparse items: exact decimals, raw payload, expiry."""
-    return classified.filter(F.col("outcome") == "accepted").select(
+    return keep(classified, F.col("outcome") == "accepted").select(
         F.col(seq).alias("seq") if seq != "seq" else F.col("seq"),
         "device_id",
         F.col("event_ts").cast(DECIMAL).alias("event_ts"),

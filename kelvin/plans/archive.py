@@ -9,11 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kelvin.functions import json_records as J
 from kelvin.functions import timefmt
+from kelvin.functions.rows import keep
 from kelvin.operators import curate as C
-from kelvin.session import load
+from kelvin.operators import reports as R
+from kelvin.session import load, run_dir
+from kelvin.sources import files
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +63,7 @@ def out_of_range_readings(spark: SparkSession, data_dir: str, lo: float = C.TEMP
         .transform(C.filter_valid)
         .transform(C.with_event_time)
         .transform(C.filter_event_time)
-        .filter(~C.in_temperature_range(F.col("temperature"), lo, hi))
+        .transform(lambda d: keep(d, ~C.in_temperature_range(F.col("temperature"), lo, hi)))
         .transform(C.with_date_parts)
         .select("line_id", "position", "device_id", "temperature", "event_time", "year", "month", "day")
     )
@@ -152,8 +156,130 @@ def archive_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields of archived JSON objects, per JSON type, with counts."""
-    recs = archive_records(spark, data_dir).filter(~F.col("malformed") & J.is_object(F.col("record")))
+    recs = keep(archive_records(spark, data_dir), ~F.col("malformed") & J.is_object(F.col("record")))
     fields = recs.select(F.explode(F.from_json("record", "map<string,variant>")).alias("field", "v"))
     return fields.groupBy("field", J.json_type(F.col("v")).alias("json_type")).agg(
         F.count(F.lit(1)).alias("objects")
     )
+
+
+# Extra payload fields this fleet's producers send, kept on curated rows.
+# Objects (``meta``) are kept as their JSON text.
+FLEET_EXTRA_FIELDS = "humidity double, battery double, meta string, note string"
+DEFAULT_DATE = "2025-10-15"
+# Days rebuilt by default when reprocessing: the ones resends hit most.
+DEFAULT_REPROCESS_DAYS = ["2025-10-10", "2025-10-11", "2025-10-12"]
+
+
+def with_extra_fields(typed: DataFrame, extra_fields: str | None) -> tuple[DataFrame, list[str]]:
+    """Add the ``extra_fields`` (a DDL schema) of each object record as columns."""
+    if not extra_fields:
+        return typed, []
+    schema = T.StructType.fromDDL(extra_fields) if isinstance(extra_fields, str) else extra_fields
+    names = [f.name for f in schema.fields]
+    obj = (~F.col("malformed")) & J.is_object(F.col("record"))
+    parsed = F.when(obj, F.from_json(F.col("record"), schema))
+    return typed.withColumn("_x", parsed).withColumns({n: F.col("_x")[n] for n in names}).drop("_x"), names
+
+
+def curate_lines(lines: DataFrame, extra_fields: str | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
+    """(curated rows, dead letters, extra column names) of raw archive lines.
+
+    ``lines`` has ``value`` and optionally ``line_id`` / ``object_key``.
+    """
+    keep = [c for c in ("line_id", "object_key") if c in lines.columns]
+    typed = C.type_readings(C.frame_lines(lines, "value", keep))
+    typed, extra = with_extra_fields(typed, extra_fields)
+    return C.curate(typed, extra=extra), C.dead_letters(typed, keep=keep), extra
+
+
+def curate_run(lines: DataFrame, target: str, dead_letter_path: str | None = None,
+               extra_fields: str | None = FLEET_EXTRA_FIELDS, n: int | None = None) -> None:
+    """One curation run: append curated rows under ``target`` (Snappy Parquet
+    by year/month/day, each day's rows brought together) and dead letters as
+    JSON under ``dead_letter_path`` when there are any.
+
+    The framed and typed records feed both writes, so they are persisted for
+    the run and released afterwards.
+    """
+    keep = [c for c in ("line_id", "object_key") if c in lines.columns]
+    typed = C.type_readings(C.frame_lines(lines, "value", keep))
+    typed, extra = with_extra_fields(typed, extra_fields)
+    typed = typed.persist()
+    try:
+        files.write_curated(C.curate(typed, extra=extra), target, n)
+        files.write_dead_letters(C.dead_letters(typed, keep=keep), dead_letter_path)
+    finally:
+        typed.unpersist()
+
+
+def curate_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Curate the whole raw archive in one run; return the curated table as written."""
+    base = target or run_dir(spark, "curate-archive")
+    lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
+    curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
+    return files.scan_curated(spark, f"{base}/device_telemetry").select(*C.CURATED_COLUMNS)
+
+
+def curate_and_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
+                      target: str | None = None) -> DataFrame:
+    """Raw archive to answer: curate and write the table, then report each
+    device's mean temperature on ``date`` from the written table (a pruned
+    scan of one day) and export the report as CSV."""
+    timefmt.parse_day(date)
+    base = target or run_dir(spark, "curate-and-report")
+    lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
+    curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
+    table = files.scan_curated(spark, f"{base}/device_telemetry")
+    report = R.daily_avg_temperature(table, date).transform(R.order_by_device)
+    files.export_csv(report, f"{base}/reports")
+    return report
+
+
+def reprocess(spark: SparkSession, lines: DataFrame, target: str, days: list[str] | None,
+              extra_fields: str | None = FLEET_EXTRA_FIELDS) -> None:
+    """Curate the raw archive again, disregarding earlier progress, and replace
+    the chosen days of the curated table (all days when ``days`` is None).
+
+    The rebuilt rows are staged first; then a dynamic partition overwrite
+    replaces exactly the staged day partitions.  A chosen day for which the
+    archive yields no row is truncated to an empty partition.
+    """
+    curated, _, extra = curate_lines(lines, extra_fields)
+    if days is not None:
+        wanted = None
+        for d in days:
+            cond = timefmt.day_filter(d)
+            wanted = cond if wanted is None else (wanted | cond)
+        curated = curated.filter(wanted if wanted is not None else F.lit(False))
+    stage_dir = run_dir(spark, "reprocess-stage")
+    files.write_curated(curated, stage_dir)
+    staged = spark.read.parquet(stage_dir)
+    (
+        files.cluster_by_day(staged)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(*files.PARTITION_COLUMNS)
+        .parquet(target)
+    )
+    rebuilt = staged.select(*files.PARTITION_COLUMNS).distinct()
+    if days is not None:
+        chosen = spark.createDataFrame([timefmt.parse_day(d) for d in days], "year int, month int, day int")
+    else:
+        chosen = spark.read.parquet(target).select(*files.PARTITION_COLUMNS).distinct()
+    emptied = chosen.join(rebuilt, files.PARTITION_COLUMNS, "left_anti")
+    data_schema = T.StructType([f for f in staged.schema.fields if f.name not in files.PARTITION_COLUMNS])
+    files.truncate_partitions(spark, target, emptied, data_schema)
+
+
+def reprocess_days(spark: SparkSession, data_dir: str, days: list[str] | None = DEFAULT_REPROCESS_DAYS,
+                   target: str | None = None) -> DataFrame:
+    """Store the curated history as a day-partitioned table, rebuild ``days``
+    from the raw archive, and return the table afterwards."""
+    base = target or run_dir(spark, "reprocess")
+    table = f"{base}/device_telemetry"
+    files.write_curated(load(spark, data_dir, "telemetry_history"), table)
+    lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
+    reprocess(spark, lines, table, days)
+    return files.scan_curated(spark, table).select(*C.CURATED_COLUMNS)

@@ -91,7 +91,7 @@ def write_dead_letters(df: DataFrame, path: str | None) -> bool:
 def scan_curated(spark: SparkSession, path_or_table: str) -> DataFrame:
     """The curated table with its partition columns, by catalog name or folder."""
     if "/" in path_or_table or ":" in path_or_table:
-        return spark.read.option("basePath", path_or_table).parquet(path_or_table)
+        return spark.read.parquet(path_or_table)
     return spark.table(path_or_table)
 
 
@@ -104,3 +104,14 @@ def export_csv(df: DataFrame, base: str) -> str:
     out = f"{base.rstrip('/')}/{uuid.uuid4().hex}"
     df.write.option("header", True).csv(out)
     return out
+
+
+def truncate_partitions(spark: SparkSession, path: str, days: DataFrame, schema) -> None:
+    """Empty the day partitions listed in ``days`` (year, month, day).
+
+    Each is overwritten by an empty file of ``schema``, which is how Spark
+    truncates one partition.  The list holds one row per emptied day.
+    """
+    empty = spark.createDataFrame([], schema)
+    for r in days.toLocalIterator():
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/year={r[0]}/month={r[1]}/day={r[2]}")
