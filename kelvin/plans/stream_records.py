@@ -218,3 +218,41 @@ def stream_to_curated(spark: SparkSession, data_dir: str, target: str | None = N
     files.write_curated(curated, f"{base}/curated")
     files.write_dead_letters(dead, f"{base}/dead_letters")
     return files.scan_curated(spark, f"{base}/curated").select(*C.CURATED_COLUMNS)
+
+
+def hot_cold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: what the hot path and the cold path keep from the same stream.
+
+    Both sides read each delivered record once (repeats dropped by seq).
+    Hot side: accepted records, distinct (device_id, event_ts) items, and
+    how many of those the cold rules would not keep: no temperature, a
+    temperature outside (-50, 100), or an epoch that is not a plausible time
+    (for example milliseconds).  Cold side: curated rows (one per device and
+    microsecond event time) and dead letters that carry a device id.  The
+    two per-device aggregates are joined on the device id, so the join moves
+    one row per device and side, not the records.
+    """
+    env = distinct_records(spark, data_dir)
+    items = H.shape_items(H.classify(env))
+    t = F.col("temperature").cast("double")
+    ts = F.col("event_ts").cast("double")
+    hot = (
+        items.groupBy("device_id", "event_ts")
+        .agg(F.max_by(F.struct("temperature"), F.col("seq")).alias("w"))
+        .select("device_id", "event_ts", F.col("w.temperature").alias("temperature"))
+        .groupBy("device_id")
+        .agg(
+            F.count(F.lit(1)).alias("hot_items"),
+            F.count_if(F.col("temperature").isNull()).alias("hot_without_temperature"),
+            F.count_if(F.col("temperature").isNotNull() & ~C.in_temperature_range(t)).alias("hot_out_of_range"),
+            F.count_if(~timefmt.epoch_in_range(ts)).alias("hot_bad_time"),
+        )
+    )
+    curated, dead = stream_to_curated_batch(env)
+    cold = curated.groupBy("device_id").agg(F.count(F.lit(1)).alias("cold_rows"))
+    cold_dead = keep(dead, F.col("device_id").isNotNull()).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("cold_dead_letters"))
+    out = hot.join(cold, "device_id", "full_outer").join(cold_dead, "device_id", "full_outer")
+    counts = ["hot_items", "hot_without_temperature", "hot_out_of_range", "hot_bad_time",
+              "cold_rows", "cold_dead_letters"]
+    return out.select("device_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
