@@ -167,7 +167,7 @@ def json_type(v: Column) -> Column:
     array; null for SQL null."""
     lookup = F.create_map(*[F.lit(x) for kv in _VARIANT_TYPES.items() for x in kv])
     head = F.regexp_extract(F.schema_of_variant(v), "^[A-Z]+", 0)
-    return F.coalesce(lookup[head], F.lit("number"))
+    return F.when(v.isNotNull(), F.coalesce(lookup[head], F.lit("number")))
 
 
 def with_field_forms(df: DataFrame, fields: str, names: list[str]) -> DataFrame:
