@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kelvin.session import run_dir
 
@@ -90,23 +91,22 @@ def delete_where(spark: SparkSession, path: str, part_col: str, gone: Column, na
 
     Only partitions with such rows are read and replaced.  A partition left
     with no rows is overwritten by an empty file, which is how Spark
-    truncates one partition; the list of such partition values is small
-    (one value per emptied partition).
+    truncates one partition.  The partition values involved are gathered on
+    the driver first: one value per affected partition, a list bounded by
+    the table's partition count, and broadcast back as the semi-join filter.
     """
     table = spark.read.parquet(path)
-    hit = table.filter(gone).select(part_col).distinct()
-    affected = table.join(hit, part_col, "left_semi")
-    kept = affected.filter(~gone)
+    hit_values = {r[0] for r in table.filter(gone).select(part_col).distinct().toLocalIterator()}
+    if not hit_values:
+        return
+    hit = spark.createDataFrame([(v,) for v in sorted(hit_values)], T.StructType([table.schema[part_col]]))
+    kept = table.join(F.broadcast(hit), part_col, "left_semi").filter(~gone)
     staged = stage(spark, kept, f"{name}-stage", part_col)
+    kept_values = {r[0] for r in staged.select(part_col).distinct().toLocalIterator()}
     overwrite_partitions(staged, path, part_col)
-    emptied = hit.join(staged.select(part_col).distinct(), part_col, "left_anti")
     data_cols = [f for f in table.schema.fields if f.name != part_col]
-    empty = spark.createDataFrame([], _struct_type(data_cols))
-    for r in emptied.toLocalIterator():
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={r[0]}")
+    empty = spark.createDataFrame([], T.StructType(data_cols))
+    for v in sorted(hit_values - kept_values):
+        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={v}")
 
 
-def _struct_type(fields):
-    from pyspark.sql import types as T
-
-    return T.StructType(list(fields))
