@@ -221,6 +221,15 @@ def curate_archive(spark: SparkSession, data_dir: str, target: str | None = None
     return files.scan_curated(spark, f"{base}/device_telemetry").select(*C.CURATED_COLUMNS)
 
 
+def curate_archive_files(spark: SparkSession, source: str, target: str,
+                         dead_letter_path: str | None = None) -> DataFrame:
+    """Curate every raw archive file under ``source`` (nested hour folders,
+    plain or gzip) in one run; return the curated table as written."""
+    lines = files.read_raw_archive(spark, source)
+    curate_run(lines, target, dead_letter_path)
+    return files.scan_curated(spark, target).select(*C.CURATED_COLUMNS)
+
+
 def curate_and_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
                       target: str | None = None) -> DataFrame:
     """Raw archive to answer: curate and write the table, then report each

@@ -214,9 +214,12 @@ def stream_to_curated(spark: SparkSession, data_dir: str, target: str | None = N
         "seq",
         F.when(F.col("decoded"), codec.encode_text(F.col("payload"))).otherwise(F.col("payload")).alias("data"),
     )
-    curated, dead = stream_to_curated_batch(as_env)
-    files.write_curated(curated, f"{base}/curated")
-    files.write_dead_letters(dead, f"{base}/dead_letters")
+    typed = stream_readings(as_env).persist()
+    try:
+        files.write_curated(C.curate(typed), f"{base}/curated")
+        files.write_dead_letters(C.dead_letters(typed, keep=["seq"]), f"{base}/dead_letters")
+    finally:
+        typed.unpersist()
     return files.scan_curated(spark, f"{base}/curated").select(*C.CURATED_COLUMNS)
 
 

@@ -32,7 +32,18 @@ def build_session(master: str = "local[*]", app: str = "kelvin", conf: dict | No
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder: ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer input
+    partitions than there are cores (a table stored as one unsplittable
+    file is read by one task).  A large table already has more splits than
+    cores and is returned unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def shared_dir(spark: SparkSession) -> str:

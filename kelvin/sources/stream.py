@@ -31,11 +31,11 @@ ENVELOPE_SCHEMA = T.StructType(
 def emit(envelopes: DataFrame, target: str, max_records_per_file: int | None = None) -> None:
     """Append envelopes to the stream folder ``target``.
 
-    Rows are clustered by ``partition_key`` so one device's records stay
-    together, as a keyed stream shard keeps them.
+    Rows are written by the tasks that made them: clustering by key would put
+    a device that sends a third of all readings into one task.  Order within
+    a key is carried by ``seq``, not by file placement.
     """
-    w = envelopes.repartition("partition_key") if "partition_key" in envelopes.columns else envelopes
-    writer = w.write.mode("append")
+    writer = envelopes.write.mode("append")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(target)
@@ -105,9 +105,15 @@ ARCHIVE_RECORD = "seq bigint, payload string, decoded boolean"
 
 
 def write_archive_batch(rows: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Append archive rows as gzip text under arrival_date=/arrival_hour= folders."""
+    """Append archive rows as gzip text under arrival_date=/arrival_hour= folders.
+
+    Rows are brought together by arrival hour first, so each hour folder
+    gets few files; ``rebalance`` lets adaptive execution split a large hour
+    over several tasks.
+    """
     (
         archive_line(rows)
+        .hint("rebalance", "arrival_date", "arrival_hour")
         .write.mode("append")
         .option("compression", compression)
         .partitionBy("arrival_date", "arrival_hour")
