@@ -152,13 +152,13 @@ def curate(typed: DataFrame, tz: str = timefmt.LOCAL_TZ, extra: list[str] | None
     columns kept on the curated rows (and used as the last tie-breakers).
     """
     extra = list(extra or [])
-    kept = (
-        typed.transform(filter_valid)
-        .transform(lambda d: with_event_time(d, tz))
-        .transform(filter_event_time)
-        .transform(filter_temperature_range)
-        .select(*["device_id", "temperature", "timestamp", "event_time"], *extra)
-    )
+    # Dead letters, bad times and spikes are dropped in one selection; the
+    # checks are those of filter_valid, filter_event_time and
+    # filter_temperature_range, in that order.
+    timed = typed.select(*["valid", "device_id", "temperature", "timestamp"], *extra).transform(
+        lambda d: with_event_time(d, tz))
+    ok = F.col("valid") & F.col("event_time").isNotNull() & in_temperature_range(F.col("temperature"))
+    kept = keep(timed, ok).select(*["device_id", "temperature", "timestamp", "event_time"], *extra)
     return kept.transform(lambda d: dedup_readings(d, tiebreak=extra)).transform(with_date_parts).select(
         *CURATED_COLUMNS[:4], *extra, "year", "month", "day"
     )
