@@ -157,10 +157,13 @@ def archive_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level fields of archived JSON objects, per JSON type, with counts."""
     recs = keep(archive_records(spark, data_dir), ~F.col("malformed") & J.is_object(F.col("record")))
-    fields = recs.select(F.explode(F.from_json("record", "map<string,variant>")).alias("field", "v"))
-    return fields.groupBy("field", J.json_type(F.col("v")).alias("json_type")).agg(
-        F.count(F.lit(1)).alias("objects")
-    )
+    fields = recs.select("line_id", "position",
+                         F.explode(F.from_json("record", "map<string,variant>")).alias("field", "v"))
+    # An object that repeats a field counts once per (field, type): collapse
+    # per object first (combined map-side), then count objects.
+    per_object = fields.groupBy("line_id", "position", "field", J.json_type(F.col("v")).alias("json_type")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    return per_object.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("objects"))
 
 
 # Extra payload fields this fleet's producers send, kept on curated rows.

@@ -96,3 +96,15 @@ def test_json_type_names(spark):
         "k", J.json_type(F.col("v")).alias("t")).collect()
     assert dict((r["k"], r["t"]) for r in row) == {
         "a": "string", "b": "number", "c": "boolean", "d": "null", "e": "object", "f": "array"}
+
+
+def test_field_inventory_counts_objects(spark, workdir, monkeypatch):
+    from kelvin.plans import archive as A2
+
+    # Records made up for the test, one with a repeated field.
+    lines = spark.createDataFrame(
+        [(1, 1, "k", '{"a":1,"a":2}{"a":"x","b":{"c":1}}'), (2, 1, "k", '[1]'), (3, 1, "k", '{"a":')],
+        "line_id long, line_no int, object_key string, value string")
+    monkeypatch.setattr(A2, "load", lambda spark_, d, name: lines)
+    got = {(r["field"], r["json_type"]): r["objects"] for r in A2.archive_field_inventory(spark, workdir).collect()}
+    assert got == {("a", "number"): 1, ("a", "string"): 1, ("b", "object"): 1}
