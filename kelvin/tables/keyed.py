@@ -42,9 +42,14 @@ def keep_last(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFram
 
 
 def overwrite_partitions(rows: DataFrame, path: str, part_col: str) -> None:
-    """Replace the partitions present in ``rows``; leave the others alone."""
+    """Replace the partitions present in ``rows``; leave the others alone.
+
+    Rows are brought together by partition so each gets few files; the
+    ``rebalance`` hint lets adaptive execution split a large partition over
+    several tasks instead of one task writing all of it.
+    """
     (
-        rows.repartition(part_col)
+        rows.hint("rebalance", part_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
