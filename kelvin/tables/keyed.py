@@ -41,16 +41,19 @@ def keep_last(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFram
     return rows.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def overwrite_partitions(rows: DataFrame, path: str, part_col: str) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, part_col: str, clustered: bool = False) -> None:
     """Replace the partitions present in ``rows``; leave the others alone.
 
     Rows are brought together by partition so each gets few files; the
     ``rebalance`` hint lets adaptive execution split a large partition over
-    several tasks instead of one task writing all of it.
+    several tasks instead of one task writing all of it.  ``clustered`` rows
+    (read back from ``stage``, whose files already hold one partition each
+    and are few per partition) are written as they are, without a shuffle.
     """
+    if not clustered:
+        rows = rows.hint("rebalance", part_col)
     (
-        rows.hint("rebalance", part_col)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(part_col)
         .parquet(path)
@@ -58,8 +61,14 @@ def overwrite_partitions(rows: DataFrame, path: str, part_col: str) -> None:
 
 
 def stage(spark: SparkSession, rows: DataFrame, name: str, part_col: str | None = None) -> DataFrame:
-    """Write ``rows`` to a new folder under the shared folder and read them back."""
+    """Write ``rows`` to a new folder under the shared folder and read them back.
+
+    With ``part_col`` the rows are first brought together by partition, so
+    each staged partition gets a few files rather than one per upstream task.
+    """
     out = run_dir(spark, name)
+    if part_col:
+        rows = rows.hint("rebalance", part_col)
     w = rows.write.mode("overwrite")
     if part_col:
         w = w.partitionBy(part_col)
@@ -88,7 +97,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
     rank = [F.col("_new").desc(), *order] if new_wins else [*order, F.col("_new").desc()]
     merged = keep_last(both, keys, rank).drop("_new")
     staged = stage(spark, merged, "upsert-stage", part_col)
-    overwrite_partitions(staged, path, part_col)
+    overwrite_partitions(staged, path, part_col, clustered=True)
 
 
 def delete_where(spark: SparkSession, path: str, part_col: str, gone: Column, name: str = "sweep") -> None:
@@ -108,7 +117,7 @@ def delete_where(spark: SparkSession, path: str, part_col: str, gone: Column, na
     kept = table.join(F.broadcast(hit), part_col, "left_semi").filter(~gone)
     staged = stage(spark, kept, f"{name}-stage", part_col)
     kept_values = {r[0] for r in staged.select(part_col).distinct().toLocalIterator()}
-    overwrite_partitions(staged, path, part_col)
+    overwrite_partitions(staged, path, part_col, clustered=True)
     data_cols = [f for f in table.schema.fields if f.name != part_col]
     empty = spark.createDataFrame([], T.StructType(data_cols))
     for v in sorted(hit_values - kept_values):
