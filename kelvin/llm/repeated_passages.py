@@ -236,10 +236,11 @@ def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
     """``docs``, same columns, with repeated passages cut from the texts.  Bytes
     of a character that a cut has split are dropped, and so are documents of
-    which nothing is left; texts that were empty before stay."""
+    which nothing is left; texts that were empty before stay.  A text with such
+    a split character also loses its replacement characters (U+FFFD)."""
     out = remove_repeats(docs, width).where("n_bytes = 0 or length(rest) > 0")
-    text = F.try_validate_utf8(F.col("rest").cast("string"))
-    clean = F.when(text.isNull(), F.decode(F.col("rest"), F.lit("UTF-8"))).otherwise(text)
+    text = F.col("rest").cast("string")
+    clean = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
     return out.select(*(clean.alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
