@@ -36,7 +36,7 @@ PLACE_BITS = 30  # of a word's number within its text
 MIN_WORDS = 50  # fewer are rejected
 MIN_TESTED_WORDS = 100  # fewer are not compared with a language
 MAX_CLASS_DIVERGENCE = 0.06
-MAX_WORD_DIVERGENCE = 0.12
+MAX_WORD_DIVERGENCE = 0.092  # a text with none of the common words is at 0.0924
 
 
 def _count(text: Column, char_class: str) -> Column:

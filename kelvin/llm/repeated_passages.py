@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kelvin.llm.staging import staged
 from kelvin.llm.suffix_sort import sort_suffixes
@@ -229,7 +230,7 @@ def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
     others = [c for c in docs.columns if c not in ("doc_id", "text")]
     row = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.struct(F.lit(0).alias("none"))
     rows = docs.select(*key, row.alias("row"))
-    schema = f"doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, rest binary, row {rows.schema['row'].dataType.simpleString()}"
+    schema = StructType.fromDDL("doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, rest binary").add(rows.schema["row"])
     return with_texts(rows, found, "left").mapInArrow(run, schema)
 
 
