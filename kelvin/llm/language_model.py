@@ -90,20 +90,22 @@ def _trie(words: DataFrame) -> DataFrame:
     """``(context, next, counts)``: the bytes seen after each context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
+        longest: Counter = Counter()
         for b in chain(batches, [None]):
             if b is not None:
                 for word, n in zip(b["word"].to_pylist(), b["n"].to_pylist()):
                     for context, letter in _letters(word):
-                        path = context + letter
-                        for i in range(len(path)):
-                            seen[path[i:]] += n
-            if b is None or len(seen) > 2_000_000:
+                        longest[context + letter] += n
+            if b is None or len(longest) > 500_000:
+                seen: Counter = Counter()
+                for path, n in longest.items():
+                    for i in range(len(path)):
+                        seen[path[i:]] += n
                 keys = list(seen)
                 for i in range(0, len(keys), 50_000):
                     k = keys[i : i + 50_000]
                     yield pa.RecordBatch.from_pydict({"path": k, "n": [seen[x] for x in k]})
-                seen.clear()
+                longest.clear()
 
     paths = words.where("n > 0").select("word", "n").mapInArrow(run, "path binary, n long").groupBy("path").agg(F.sum("n").alias("n"))
     child = F.struct(F.expr("substring(path, length(path), 1)").alias("letter"), "n")
@@ -181,12 +183,12 @@ def score_documents(docs: DataFrame) -> DataFrame:
     and are scored as if their id were an empty text."""
     numbered = staged(_numbered(docs), "numbered")
     own = numbered.where("word is not null")
-    words = own.groupBy("word").agg(F.sum("n").alias("n"))
-    size, total, known = own.agg(F.countDistinct("word"), F.sum("n"), F.countDistinct(F.when(F.col("n") > 0, F.col("word")))).first()
-    parts = max(1, -(-(size or 0) // PART_WORDS))
-    words = staged(words.select("word", "n", F.pmod(F.xxhash64("word"), F.lit(parts)).alias("part")), "words")
-    scored = _code_lengths(words, staged(_trie(words), "trie"))
-    base = F.log10((F.col("n") + 1) / F.lit(float((total or 0) + (known or 0) + 1)))
+    words = staged(own.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    size, total, known = words.agg(F.count("*"), F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
+    parts = max(1, -(-size // PART_WORDS))
+    words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
+    scored = staged(_code_lengths(words, staged(_trie(words), "trie")), "scored_words")
+    base = F.log10((F.col("n") + 1) / F.lit(float((total or 0) + known + 1)))
     looked_up = own.select("part", "number", "word").join(scored.select("word", base.alias("base"), "score", (F.col("n") > 0).alias("known")), "word").drop("word")
 
     def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:

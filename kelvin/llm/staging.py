@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame
 
 from kelvin.session import run_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared folder and read it back.
 
     This cuts the lineage: a lost executor costs a re-read of the files, not
-    the recomputation of everything before them.
+    the recomputation of everything before them.  The shuffle files behind the
+    table are of no more use then, so Spark drops them at once.
     """
-    path = f"{run_dir(df.sparkSession, name)}/data"
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    path, before = f"{run_dir(df.sparkSession, name)}/data", conf.get(DROP_SHUFFLES)
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
