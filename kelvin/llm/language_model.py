@@ -116,7 +116,7 @@ class Predictor:
     """Log probabilities from the part of the trie that a task needs."""
 
     def __init__(self, contexts: dict[bytes, dict[bytes, int]]):
-        self.contexts, self.known = contexts, {}
+        self.contexts, self.known, self.sums = contexts, {}, {}
 
     def letter(self, context: bytes, letter: bytes) -> float:
         path = context + letter
@@ -124,21 +124,29 @@ class Predictor:
             self.known[path] = self._letter(context, letter)
         return self.known[path]
 
+    def _left(self, context: bytes, longer: bytes | None) -> tuple[int, float]:
+        """What the counts in a context add up to without the bytes that the
+        longer one has ruled out, escapes included, and the escape's log."""
+        if (context, longer) not in self.sums:
+            ruled_out = self.contexts[longer] if longer is not None else ()
+            left = [n for x, n in self.contexts[context].items() if x not in ruled_out]
+            total = sum(left) + len(left)
+            self.sums[context, longer] = total, math.log10(len(left) / total) if left else 0.0
+        return self.sums[context, longer]
+
     def _letter(self, context: bytes, letter: bytes) -> float:
-        out, ruled_out = 0.0, set()
+        # What follows a context also follows all shorter ones, so the last
+        # one seen has ruled out all that those before it have.
+        out, longer = 0.0, None
         for i in range(len(context) + 1):
             seen = self.contexts.get(context[i:])
             if not seen:
                 continue
-            left = [n for x, n in seen.items() if x not in ruled_out]
-            if not left:
-                continue
-            total = sum(left) + len(left)
+            total, escape = self._left(context[i:], longer)
             if letter in seen:
                 return out + math.log10(seen[letter] / total)
-            out += math.log10(len(left) / total)
-            ruled_out.update(seen)
-        return out - math.log10(256 - len(ruled_out))
+            out, longer = out + escape, context[i:]
+        return out - math.log10(256 - len(self.contexts[longer] if longer is not None else ()))
 
     def word(self, word: bytes) -> float:
         return sum(self.letter(c, x) for c, x in _letters(word))
