@@ -54,8 +54,9 @@ def _reject_constant(name: str):
 
 
 def strict_decoder() -> json.JSONDecoder:
-    """A JSON decoder that refuses the NaN / Infinity extensions."""
-    return json.JSONDecoder(parse_constant=_reject_constant)
+    """A JSON decoder that refuses the NaN / Infinity extensions.  Numbers stay
+    text: only where they end matters, and they may be of any length."""
+    return json.JSONDecoder(parse_constant=_reject_constant, parse_int=str, parse_float=str)
 
 
 def frame_text(text: str | None, decoder: json.JSONDecoder | None = None):
@@ -115,8 +116,9 @@ def is_single_value(c: Column) -> Column:
     """JVM-side proof that a line holds exactly one JSON value.
 
     False means "not proven", not "invalid": such lines go to the slow path.
+    Lines with a single quote do, as Spark would take it for a string's quote.
     """
-    return (~c.rlike("[\\[\\]\\x00-\\x1f]")) & (
+    return (~c.rlike("['\\[\\]\\x00-\\x1f]")) & (
         F.coalesce(F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))), F.lit(-1)) == 1
     )
 
@@ -170,16 +172,24 @@ def json_type(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(lookup[head], F.lit("number")))
 
 
-def with_field_forms(df: DataFrame, fields: str, names: list[str]) -> DataFrame:
+def _number_text(text: Column, name: str) -> Column:
+    """The number of a top-level field as written, which parsing would round or
+    reformat; null if an inner object has a number of that name too."""
+    found = F.regexp_extract_all(text, F.lit(f'"{name}"{JSON_WS_CLASS}*:{JSON_WS_CLASS}*([-+.0-9eE]+)'), F.lit(1))
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+
+
+def with_field_forms(df: DataFrame, fields: str, names: list[str], text: str = "payload") -> DataFrame:
     """Add, for each variant field ``fields.<n>``, its JSON type as ``_<n>_t``
-    and its text as ``_<n>_s`` (a string's own text, a number or boolean as
-    JSON text).  Later steps refer to these columns by name, so each field
+    and its text as ``_<n>_s`` (a string's own text, a number as written in the
+    JSON ``text``, a boolean as JSON text).  Later steps refer to these columns by name, so each field
     is inspected once per row."""
     cols = {}
     for n in names:
         v = F.col(fields)[n]
         cols[f"_{n}_t"] = json_type(v)
-        cols[f"_{n}_s"] = F.try_variant_get(v, "$", "string")
+        cols[f"_{n}_s"] = F.when(cols[f"_{n}_t"] == "number", _number_text(F.col(text), n))
+        cols[f"_{n}_s"] = F.coalesce(cols[f"_{n}_s"], F.try_variant_get(v, "$", "string"))
     return df.withColumns(cols)
 
 

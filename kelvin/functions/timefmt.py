@@ -30,31 +30,20 @@ def epoch_to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """Fractional epoch seconds to a wall-clock timestamp_ntz in ``tz``.
 
     Sub-microsecond digits are truncated, as Spark's numeric cast does.  The
-    two-argument ``convert_timezone`` reads the source in the session zone,
-    which is the zone the ntz cast used, so the result does not depend on it.
+    result does not depend on the session's time zone.
     Null when the epoch is out of range.
     """
     instant = F.when(epoch_in_range(ts), ts).try_cast("timestamp")
-    return F.convert_timezone(None, F.lit(tz), instant.cast("timestamp_ntz"))
+    return instant_to_local(instant, tz)
 
 
 def instant_to_local(ts: Column, tz: str = LOCAL_TZ) -> Column:
     """A timestamp (instant) as a wall-clock timestamp_ntz in ``tz``."""
-    return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
-
-
-def local_date(ts: Column, tz: str = LOCAL_TZ) -> Column:
-    """Local calendar date of an instant."""
-    return F.to_date(instant_to_local(ts, tz))
-
-
-def date_parts(local: Column) -> list[Column]:
-    """year, month, day integer columns of a wall-clock timestamp."""
-    return [
-        F.year(local).alias("year"),
-        F.month(local).alias("month"),
-        F.dayofmonth(local).alias("day"),
-    ]
+    # Counted from the epoch rather than cast, which would go by the session's
+    # clock and so merge the two hours in which that clock is set back.
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def parse_day(date: str) -> tuple[int, int, int]:

@@ -27,15 +27,6 @@ TEMP_HIGH = 100.0
 
 CURATED_COLUMNS = ["device_id", "temperature", "timestamp", "event_time", "year", "month", "day"]
 
-DEAD_LETTER_REASONS = [
-    "malformed",
-    "not_object",
-    "missing_device_id",
-    "missing_temperature",
-    "missing_timestamp",
-]
-
-
 def frame_lines(df: DataFrame, text: str = "value", keep: list[str] | None = None) -> DataFrame:
     """One row per JSON record on each line: ``keep`` + position, record, malformed.
 
@@ -55,7 +46,7 @@ def type_readings(records: DataFrame) -> DataFrame:
     obj = (~F.col("malformed")) & J.is_object(F.col("record"))
     fields = F.when(obj, J.core_fields(F.col("record")))
     names = ["device_id", "temperature", "timestamp"]
-    forms = J.with_field_forms(records.withColumn("_f", fields), "_f", names)
+    forms = J.with_field_forms(records.withColumn("_f", fields), "_f", names, "record")
     typed = forms.withColumns(
         {
             "device_id": J.device_text("device_id"),

@@ -119,17 +119,6 @@ def last_write_wins(items: DataFrame, order: list[Column] | None = None,
     return items.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def merge_items(existing: DataFrame, new_items: DataFrame,
-                keys: tuple[str, ...] = ("device_id", "event_ts")) -> DataFrame:
-    """Existing items overlaid by new ones: a key written by ``new_items`` takes
-    its greatest-seq item whole; other existing items stay unchanged."""
-    cols = ITEM_COLUMNS
-    both = existing.select(*cols, F.lit(0).alias("_src")).unionByName(
-        new_items.select(*cols, F.lit(1).alias("_src"))
-    )
-    return last_write_wins(both, [F.col("_src").desc(), F.col("seq").desc()], keys).drop("_src")
-
-
 def not_expired(now: int | Column) -> Column:
     """Items kept at ``now`` (Unix seconds): no expiry, or expiry after now."""
     now_c = now if isinstance(now, Column) else F.lit(now)

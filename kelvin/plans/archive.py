@@ -197,31 +197,33 @@ def curate_lines(lines: DataFrame, extra_fields: str | None = None) -> tuple[Dat
 
 
 def curate_run(lines: DataFrame, target: str, dead_letter_path: str | None = None,
-               extra_fields: str | None = FLEET_EXTRA_FIELDS, n: int | None = None) -> None:
+               extra_fields: str | None = FLEET_EXTRA_FIELDS, n: int | None = None) -> T.StructType:
     """One curation run: append curated rows under ``target`` (Snappy Parquet
     by year/month/day, each day's rows brought together) and dead letters as
     JSON under ``dead_letter_path`` when there are any.
 
     The framed and typed records feed both writes, so they are persisted for
-    the run and released afterwards.
+    the run and released afterwards.  Returns the schema of the curated rows.
     """
     keep = [c for c in ("line_id", "object_key") if c in lines.columns]
     typed = C.type_readings(C.frame_lines(lines, "value", keep))
     typed, extra = with_extra_fields(typed, extra_fields)
     typed = typed.persist()
     try:
-        files.write_curated(C.curate(typed, extra=extra), target, n)
+        curated = C.curate(typed, extra=extra)
+        files.write_curated(curated, target, n)
         files.write_dead_letters(C.dead_letters(typed, keep=keep), dead_letter_path)
     finally:
         typed.unpersist()
+    return curated.schema
 
 
 def curate_archive(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Curate the whole raw archive in one run; return the curated table as written."""
     base = target or run_dir(spark, "curate-archive")
     lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
-    curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
-    return files.scan_curated(spark, f"{base}/device_telemetry").select(*C.CURATED_COLUMNS)
+    schema = curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
+    return files.scan_curated(spark, f"{base}/device_telemetry", schema).select(*C.CURATED_COLUMNS)
 
 
 def curate_archive_files(spark: SparkSession, source: str, target: str,
@@ -229,8 +231,8 @@ def curate_archive_files(spark: SparkSession, source: str, target: str,
     """Curate every raw archive file under ``source`` (nested hour folders,
     plain or gzip) in one run; return the curated table as written."""
     lines = files.read_raw_archive(spark, source)
-    curate_run(lines, target, dead_letter_path)
-    return files.scan_curated(spark, target).select(*C.CURATED_COLUMNS)
+    schema = curate_run(lines, target, dead_letter_path)
+    return files.scan_curated(spark, target, schema).select(*C.CURATED_COLUMNS)
 
 
 def curate_and_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
@@ -241,8 +243,8 @@ def curate_and_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DA
     timefmt.parse_day(date)
     base = target or run_dir(spark, "curate-and-report")
     lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
-    curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
-    table = files.scan_curated(spark, f"{base}/device_telemetry")
+    schema = curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
+    table = files.scan_curated(spark, f"{base}/device_telemetry", schema)
     report = R.daily_avg_temperature(table, date).transform(R.order_by_device)
     files.export_csv(report, f"{base}/reports")
     return report
@@ -266,7 +268,7 @@ def reprocess(spark: SparkSession, lines: DataFrame, target: str, days: list[str
         curated = curated.filter(wanted if wanted is not None else F.lit(False))
     stage_dir = run_dir(spark, "reprocess-stage")
     files.write_curated(curated, stage_dir)
-    staged = spark.read.parquet(stage_dir)
+    staged = files.scan_curated(spark, stage_dir, curated.schema)
     (
         files.cluster_by_day(staged)
         .write.mode("overwrite")

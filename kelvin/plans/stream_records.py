@@ -146,13 +146,6 @@ def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("q")[2].alias("p99"))
 
 
-# Reasons a stream record is rejected on the way to the curated table.
-STREAM_REJECT_REASONS = [
-    "bad_base64", "bad_utf8", "malformed", "not_object",
-    "missing_device_id", "missing_temperature", "missing_timestamp",
-]
-
-
 def stream_readings(envelopes: DataFrame) -> DataFrame:
     """Envelopes as typed readings for the cold path.
 

@@ -32,31 +32,23 @@ def build_session(master: str = "local[*]", app: str = "kelvin", conf: dict | No
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder: ``<data_dir>/<name>.parquet``."""
-    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer input
-    partitions than there are cores (a table stored as one unsplittable
-    file is read by one task).  A large table already has more splits than
-    cores and is returned unchanged, without a shuffle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and staged tables.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in local tests, a folder of our own is made
-    and registered as the checkpoint folder.
+    When neither is set, a local session gets a folder of its own, registered
+    as the checkpoint folder; on a cluster, whose machines would not see it,
+    that is an error.
     """
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
         d = spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         d = tempfile.mkdtemp(prefix="kelvin-shared-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

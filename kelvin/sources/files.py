@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 
@@ -37,23 +38,6 @@ def _regex_escape(s: str) -> str:
     return re.escape(s)
 
 
-def write_raw_archive(lines: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Append text lines under hour folders taken from ``object_key``.
-
-    ``lines`` has ``object_key`` ('yyyy/MM/dd/HH/...') and ``value``.
-    """
-    parts = F.split(F.col("object_key"), "/")
-    (
-        lines.select(
-            parts[0].alias("yyyy"), parts[1].alias("MM"), parts[2].alias("dd"), parts[3].alias("HH"), "value"
-        )
-        .write.mode("append")
-        .option("compression", compression)
-        .partitionBy("yyyy", "MM", "dd", "HH")
-        .text(path)
-    )
-
-
 def cluster_by_day(df: DataFrame, n: int | None = None) -> DataFrame:
     """Bring each day's rows together before a partitioned write.
 
@@ -88,9 +72,14 @@ def write_dead_letters(df: DataFrame, path: str | None) -> bool:
     return True
 
 
-def scan_curated(spark: SparkSession, path_or_table: str) -> DataFrame:
-    """The curated table with its partition columns, by catalog name or folder."""
+def scan_curated(spark: SparkSession, path_or_table: str, schema: StructType | None = None) -> DataFrame:
+    """The curated table with its partition columns, by catalog name or folder.
+
+    A folder in which no reading was ever written can only be read with its
+    ``schema``, and is then an empty table."""
     if "/" in path_or_table or ":" in path_or_table:
+        if schema is not None:
+            return spark.read.schema(schema).parquet(path_or_table)
         return spark.read.parquet(path_or_table)
     return spark.table(path_or_table)
 

@@ -66,12 +66,6 @@ def read_record_stream(spark: SparkSession, source: str, since=None, fmt: str =
     return sdf
 
 
-def archive_payload(data: Column) -> Column:
-    """The payload text stored in the archive: decoded data, or the data
-    itself when it is not strict base64 of UTF-8."""
-    return F.coalesce(codec.decoded_text(data), data)
-
-
 def archive_rows(envelopes: DataFrame) -> DataFrame:
     """Envelopes as archive rows: seq, UTC arrival date and hour, payload and
     whether it was decoded.  Line breaks inside a payload are escaped in the
@@ -102,6 +96,14 @@ def archive_line(rows: DataFrame) -> DataFrame:
 
 
 ARCHIVE_RECORD = "seq bigint, payload string, decoded boolean"
+ARCHIVE_LINE = r'(?s)^\{("seq":-?[0-9]+,)?"payload":".*","decoded":(true|false)\}$'
+
+
+def archived_text(value: Column) -> Column:
+    """What a producer sent, of a line as ``archive_line`` stores it; other
+    lines as they are."""
+    payload = F.from_json(value, ARCHIVE_RECORD)["payload"]
+    return F.when(value.rlike(ARCHIVE_LINE), F.coalesce(payload, value)).otherwise(value)
 
 
 def write_archive_batch(rows: DataFrame, path: str, compression: str = "gzip") -> None:

@@ -83,14 +83,16 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: list[str],
     ``order`` ranks rows of one key, best first.  With ``new_wins`` any new
     row beats an existing one (the batch is later than the table); without
     it, old and new rows compete on ``order`` alone.  ``part_value`` derives
-    the partition value from the key columns.
+    the partition value from the key columns.  The new rows are staged once,
+    and their partition values, at most one per partition of the table, prune
+    the scan of what is there.
     """
-    new = new_rows.withColumn(part_col, part_value).withColumn("_new", F.lit(1))
+    new = stage(spark, new_rows.withColumn(part_col, part_value), "new-rows").withColumn("_new", F.lit(1))
     cols = [c for c in new_rows.columns]
     if table_exists(spark, path):
         old = spark.read.parquet(path)
-        touched = new.select(part_col).distinct()
-        old = old.join(touched, part_col, "left_semi").select(*cols, part_col).withColumn("_new", F.lit(0))
+        touched = [r[0] for r in new.select(part_col).distinct().toLocalIterator()]
+        old = old.filter(F.col(part_col).isin(touched)).select(*cols, part_col).withColumn("_new", F.lit(0))
         both = old.unionByName(new.select(*cols, part_col, "_new"))
     else:
         both = new.select(*cols, part_col, "_new")
