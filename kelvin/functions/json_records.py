@@ -46,6 +46,9 @@ RECORDS_TYPE = T.ArrayType(RECORD_TYPE, containsNull=False)
 # notation with an optional sign, or NaN / Infinity spelled as words.
 NUMERIC_TEXT = r"(?i)^\s*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)\s*$"
 
+# Spark's parser refuses a whole record for a number of more digits than this.
+ENDLESS_NUMBER = r"(?<=[:,\[ \t])-?[0-9]{1000,}"
+
 CORE_FIELDS = "device_id variant, temperature variant, timestamp variant"
 
 
@@ -157,7 +160,7 @@ def core_fields(record: Column) -> Column:
 
     Absent fields are SQL null; JSON null is a variant null.
     """
-    return F.from_json(record, CORE_FIELDS)
+    return F.from_json(F.regexp_replace(record, ENDLESS_NUMBER, "0"), CORE_FIELDS)
 
 
 # JSON type names by the leading word of ``schema_of_variant``.
