@@ -42,15 +42,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
         def block(rows: list) -> Iterator[pa.RecordBatch]:
             numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(r[2] for r in rows)))}
-            train = []
-            for _, held_out, words in rows:
-                if not held_out:
-                    train.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            lists = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for _, _, words in rows]
+            train = [words for words, (_, held_out, _) in zip(lists, rows) if not held_out]
             counts = np.bincount(np.concatenate(train), minlength=len(numbers)) if train else np.zeros(len(numbers), np.int64)
             for i in range(0, len(rows), 500):
-                ids, outs, texts = zip(*rows[i : i + 500])
-                lists = [np.fromiter(map(numbers.__getitem__, t), np.int32, len(t)) for t in texts]
-                yield _rows(part=[part] * len(ids), doc_id=ids, held_out=outs, words=lists)
+                ids, outs, _ = zip(*rows[i : i + 500])
+                yield _rows(part=[part] * len(ids), doc_id=ids, held_out=outs, words=lists[i : i + 500])
             known = list(numbers)
             for i in range(0, len(known), 50_000):
                 words = known[i : i + 50_000]
@@ -87,7 +84,7 @@ def _letters(word: bytes) -> Iterator[tuple[bytes, bytes]]:
 
 
 def _trie(words: DataFrame) -> DataFrame:
-    """``(context, next, counts)``: the bytes seen after each context."""
+    """``(context, letters, counts)``: the bytes seen after each context."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest: Counter = Counter()
@@ -108,20 +105,22 @@ def _trie(words: DataFrame) -> DataFrame:
                 longest.clear()
 
     paths = words.where("n > 0").select("word", "n").mapInArrow(run, "path binary, n long").groupBy("path").agg(F.sum("n").alias("n"))
-    child = F.struct(F.expr("substring(path, length(path), 1)").alias("letter"), "n")
-    return paths.groupBy(F.expr("substring(path, 1, length(path) - 1)").alias("context")).agg(F.collect_list(child).alias("next"))
+    letter = F.conv(F.hex(F.expr("substring(path, length(path), 1)")), 16, 10).cast("int")
+    following = F.collect_list(F.struct(letter.alias("letter"), "n"))
+    tree = paths.groupBy(F.expr("substring(path, 1, length(path) - 1)").alias("context")).agg(following.alias("next"))
+    return tree.select("context", F.col("next.letter").alias("letters"), F.col("next.n").alias("counts"))
 
 
 class Predictor:
     """Log probabilities from the part of the trie that a task needs."""
 
-    def __init__(self, contexts: dict[bytes, dict[bytes, int]]):
+    def __init__(self, contexts: dict[bytes, dict[int, int]]):
         self.contexts, self.known, self.sums = contexts, {}, {}
 
     def letter(self, context: bytes, letter: bytes) -> float:
         path = context + letter
         if path not in self.known:
-            self.known[path] = self._letter(context, letter)
+            self.known[path] = self._letter(context, letter[0])
         return self.known[path]
 
     def _left(self, context: bytes, longer: bytes | None) -> tuple[int, float]:
@@ -134,7 +133,7 @@ class Predictor:
             self.sums[context, longer] = total, math.log10(len(left) / total) if left else 0.0
         return self.sums[context, longer]
 
-    def _letter(self, context: bytes, letter: bytes) -> float:
+    def _letter(self, context: bytes, letter: int) -> float:
         # What follows a context also follows all shorter ones, so the last
         # one seen has ruled out all that those before it have.
         out, longer = 0.0, None
@@ -168,9 +167,11 @@ def _code_lengths(words: DataFrame, trie: DataFrame) -> DataFrame:
 
     def score(own: pa.Table, contexts: pa.Table) -> pa.Table:
         trie = {}
-        for b in contexts.select(["context", "next"]).to_batches(max_chunksize=20_000):
-            for c, following in zip(b["context"].to_pylist(), b["next"].to_pylist()):
-                trie[c] = {x["letter"]: x["n"] for x in following}
+        for b in contexts.select(["context", "letters", "counts"]).to_batches(max_chunksize=20_000):
+            letters, counts = b["letters"].flatten().to_pylist(), b["counts"].flatten().to_pylist()
+            ends = np.cumsum(b["letters"].value_lengths().to_numpy()).tolist()
+            for c, start, end in zip(b["context"].to_pylist(), [0, *ends], ends):
+                trie[c] = dict(zip(letters[start:end], counts[start:end]))
         model = Predictor(trie)
         return pa.table({"word": own["word"], "n": own["n"], "score": pa.array([model.word(w) for w in own["word"].to_pylist()], pa.float64())})
 

@@ -211,7 +211,7 @@ def test_chances_of_the_next_byte_add_up_to_one():
     for word in (b"river", b"stone", b"store", b"rivers"):
         for context, letter in language_model._letters(word):
             for i in range(len(context) + 1):
-                contexts[context[i:]][letter] += 1
+                contexts[context[i:]][letter[0]] += 1
     model = language_model.Predictor(contexts)
     for context in (b"", b" riv", b"sto", b"xyz", b"s"):
         assert sum(10 ** model.letter(context, bytes([x])) for x in range(256)) == pytest.approx(1)
