@@ -197,14 +197,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     parts = max(1, -(-size // PART_WORDS))
     words = words.withColumn("part", F.pmod(F.xxhash64("word"), F.lit(parts)))
     scored = staged(_code_lengths(words, staged(_trie(words), "trie")), "scored_words")
-    base = F.log10((F.col("n") + 1) / F.lit(float((total or 0) + known + 1)))
-    looked_up = own.select("part", "number", "word").join(scored.select("word", base.alias("base"), "score", (F.col("n") > 0).alias("known")), "word").drop("word")
+    smoothed = float((total or 0) + known + 1)
+    looked_up = own.select("part", "number", "word").join(scored, "word").drop("word")
 
     def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         at = vocabulary["number"].to_numpy()
+        counts = vocabulary["n"].to_numpy()
         values = np.zeros((3, len(at)))
-        for i, c in enumerate(("base", "score", "known")):
-            values[i, at] = vocabulary[c].to_numpy()
+        values[:, at] = np.log10((counts + 1) / smoothed), vocabulary["score"].to_numpy(), counts > 0
         lists = texts["words"].combine_chunks()
         ids = lists.flatten().to_numpy()
         ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))

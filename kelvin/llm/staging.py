@@ -20,7 +20,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path, before = f"{run_dir(df.sparkSession, name)}/data", conf.get(DROP_SHUFFLES)
     conf.set(DROP_SHUFFLES, "true")
     try:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
     finally:
         conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
