@@ -52,8 +52,14 @@ def parse_payloads(df: DataFrame, payload: str = "payload") -> DataFrame:
 def classify(df: DataFrame, data: str = "data") -> DataFrame:
     """Decode, parse and classify records: adds payload, fields, outcome, reason,
     device_id, event_ts, temperature (exact decimals) for accepted records."""
+    return classify_payloads(decode_envelopes(df, data))
+
+
+def classify_payloads(df: DataFrame) -> DataFrame:
+    """``classify`` for records whose text is already in ``payload``; ``status``
+    is ``ok`` where decoding it went well."""
     names = ["device_id", "temperature", "timestamp"]
-    d = J.with_field_forms(parse_payloads(decode_envelopes(df, data)), "fields", names)
+    d = J.with_field_forms(parse_payloads(df), "fields", names)
     d = d.withColumns(
         {
             "_ts_dec": J.numeric_decimal("timestamp"),

@@ -246,6 +246,42 @@ FROM telemetry_history GROUP BY year, month, day
 """
 
 
+def device_outages(spark: SparkSession, data_dir: str, threshold_s: int = 21600) -> DataFrame:
+    """Periods of more than ``threshold_s`` seconds in which a device sent nothing.
+
+    Gaps within a day are found per device and day, those across days from each
+    day's first and last reading, so even the busiest device is spread over
+    many tasks.
+    """
+    readings = history(spark, data_dir).select("device_id", "event_time", F.to_date("event_time").alias("date"))
+    within = readings.select(
+        "device_id",
+        F.lag("event_time").over(Window.partitionBy("device_id", "date").orderBy("event_time")).alias("last_before"),
+        F.col("event_time").alias("first_after"),
+    )
+    days = readings.groupBy("device_id", "date").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
+    across = days.select(
+        "device_id",
+        F.lag("last").over(Window.partitionBy("device_id").orderBy("date")).alias("last_before"),
+        F.col("first").alias("first_after"),
+    )
+    silence = F.col("first_after") - F.col("last_before")
+    units = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60, "SECOND": 1}
+    seconds = sum((F.extract(F.lit(u), silence) * F.lit(n) for u, n in units.items()), F.lit(0))
+    gaps = within.unionByName(across).withColumn("silent_s", seconds.cast("double"))
+    return gaps.filter(F.col("silent_s") > threshold_s)
+
+
+DEVICE_OUTAGES_SQL = """
+SELECT device_id, last_before, event_time AS first_after,
+  date_diff('microsecond', last_before, event_time) / 1e6 AS silent_s
+FROM (
+  SELECT device_id, event_time, lag(event_time) OVER (PARTITION BY device_id ORDER BY event_time) AS last_before
+  FROM (SELECT DISTINCT device_id, event_time FROM telemetry_history))
+WHERE date_diff('microsecond', last_before, event_time) > 21600000000
+"""
+
+
 def envelopes(readings: DataFrame, key: str = "device_id") -> DataFrame:
     """Readings as stream envelopes: partition_key and base64 JSON ``data``.
 

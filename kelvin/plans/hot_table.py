@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvin.functions import timefmt
+from kelvin.operators import curate as C
 from kelvin.operators import hot as H
 from kelvin.session import load, run_dir
 from kelvin.tables import keyed
 
 PART = "ts_day"
 DEFAULT_NOW = 1760918400  # 2025-10-20 00:00:00 UTC
+REPORT_NOW = 1760756400  # 2025-10-18 03:00:00 UTC, within the default date's retention
+RESTORE_NOW = 1761922800  # 2025-10-31 15:00:00 UTC
 STALE_NOW = 1761868800  # 2025-10-31 00:00:00 UTC
 STALE_THRESHOLD_S = 21600
 DEFAULT_DATE = "2025-10-15"
@@ -29,10 +32,13 @@ def items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ts_day(event_ts: Column) -> Column:
-    """UTC day number of a plausible second-based event_ts; -1 for the rest
-    (millisecond epochs and out-of-range values share one partition)."""
-    ok = (event_ts >= F.lit(timefmt.MIN_EPOCH)) & (event_ts < F.lit(timefmt.MAX_EPOCH))
-    return F.when(ok, F.floor(event_ts / F.lit(86400)).cast("bigint")).otherwise(F.lit(-1).cast("bigint"))
+    """UTC day number of an event_ts in seconds.  Larger values up to the same
+    bound in milliseconds go to the day they name as such, so that they do not
+    pile up in one partition; what is left, out of any range, gets -1."""
+    seconds = (event_ts >= F.lit(timefmt.MIN_EPOCH)) & (event_ts < F.lit(timefmt.MAX_EPOCH))
+    millis = (event_ts >= F.lit(timefmt.MAX_EPOCH)) & (event_ts < F.lit(timefmt.MAX_EPOCH * 1000))
+    day = F.when(seconds, F.floor(event_ts / F.lit(86400))).when(millis, F.floor(event_ts / F.lit(86400000)))
+    return F.coalesce(day.cast("bigint"), F.lit(-1).cast("bigint"))
 
 
 def write_hot_table(df: DataFrame, path: str) -> None:
@@ -70,6 +76,22 @@ def upsert_hot_items(spark: SparkSession, data_dir: str, table: str | None = Non
     return read_hot_table(spark, path)
 
 
+def restore_hot_table(spark: SparkSession, data_dir: str, now: int = RESTORE_NOW,
+                      table: str | None = None) -> DataFrame:
+    """Rebuild the hot table from the raw archive, which outlives the stream.
+
+    The last record in the archive (file, line, place on the line) wins its
+    key.  Items expired at ``now`` are left out."""
+    lines = load(spark, data_dir, "archive_lines")
+    framed = C.frame_lines(lines, "value", ["object_key", "line_no"]).filter(~F.col("malformed"))
+    records = framed.select(F.struct("object_key", "line_no", "position").alias("place"),
+                            F.col("record").alias("payload"), F.lit("ok").alias("status"))
+    live = H.shape_items(H.classify_payloads(records), "place").filter(H.not_expired(now))
+    path = table or run_dir(spark, "hot-table")
+    write_hot_table(H.last_write_wins(live).withColumn("seq", F.lit(None).cast("bigint")), path)
+    return read_hot_table(spark, path).drop("seq")
+
+
 def expire_items(spark: SparkSession, data_dir: str, now: int = DEFAULT_NOW, table: str | None = None) -> DataFrame:
     """Store the hot table, sweep items expired at ``now``, return what is left."""
     path = table or run_dir(spark, "hot-table")
@@ -122,9 +144,10 @@ WHERE rn = 1
 def stale_devices(spark: SparkSession, data_dir: str, now: int = STALE_NOW,
                   threshold_s: int = STALE_THRESHOLD_S) -> DataFrame:
     """Devices silent for more than ``threshold_s`` at ``now``."""
-    now_d = F.lit(now).cast(H.DECIMAL)
+    # One integer digit less keeps all 18 decimals in the difference.
+    exact = "decimal(37,18)"
     last = items(spark, data_dir).groupBy("device_id").agg(F.max("event_ts").alias("last_event_ts"))
-    silent = (now_d - F.col("last_event_ts")).cast(H.DECIMAL)
+    silent = (F.lit(now).cast(exact) - F.col("last_event_ts").cast(exact)).cast(H.DECIMAL)
     return last.select("device_id", "last_event_ts", silent.alias("silent_s")).filter(
         F.col("silent_s") > F.lit(threshold_s))
 
@@ -141,8 +164,10 @@ def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expiry_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items per UTC hour of expiry (null expiry counted under null)."""
-    hour = F.date_trunc("hour", F.timestamp_seconds(F.col("expires_at")))
+    """Items per UTC hour of expiry (null expiry counted under null, and so is
+    one later than any timestamp, such as that of a nanosecond epoch)."""
+    known = F.abs("expires_at") < F.lit(9_000_000_000_000)
+    hour = F.date_trunc("hour", F.timestamp_seconds(F.when(known, F.col("expires_at"))))
     return items(spark, data_dir).groupBy(hour.alias("expiry_hour")).agg(F.count(F.lit(1)).alias("items"))
 
 
@@ -153,7 +178,7 @@ FROM hot_items GROUP BY ALL
 
 
 def hot_daily_device_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DATE,
-                            now: int = DEFAULT_NOW) -> DataFrame:
+                            now: int = REPORT_NOW) -> DataFrame:
     """Mean temperature per device on one Tokyo day over unexpired items.
 
     The day is checked as an event_ts range ([local midnight, next local
@@ -167,7 +192,9 @@ def hot_daily_device_report(spark: SparkSession, data_dir: str, date: str = DEFA
         H.not_expired(now) & F.col("temperature").isNotNull()
         & (F.col("event_ts") >= lo) & (F.col("event_ts") < hi)
     )
+    # Means too large for an exact decimal are taken in double precision.
+    mean = F.coalesce(F.try_avg("temperature").cast("double"), F.avg(F.col("temperature").cast("double")))
     return day.groupBy("device_id").agg(
-        F.avg("temperature").cast("double").alias("avg_temp"),
+        mean.alias("avg_temp"),
         F.count(F.lit(1)).alias("items"),
     )
