@@ -206,15 +206,58 @@ def test_scores_of_single_words(spark, odd_folder):
     assert all(r.score < 0 for r in got)
 
 
-def test_chances_of_the_next_byte_add_up_to_one():
+def score_by_hand(text: bytes, contexts: dict) -> float:
+    """Partial matching byte by byte, from counts of what follows each context."""
+    out = 0.0
+    for i in range(5, len(text)):
+        ruled_out: set = set()
+        for k in range(5, -1, -1):
+            left = {x: n for x, n in contexts.get(text[i - k : i], {}).items() if x not in ruled_out}
+            total = sum(left.values()) + len(left)
+            if text[i] in left:
+                out += math.log10(left[text[i]] / total)
+                break
+            if left:
+                out += math.log10(len(left) / total)
+                ruled_out |= set(left)
+        else:
+            out -= math.log10(256 - len(ruled_out))
+    return out
+
+
+def test_scores_run_across_words(spark, odd_folder):
+    rows = [(i, b"\0\0\0\0 " + b" ".join([*(t or "").encode().lower().split(), b""]) + b"\0") for i, t in odd_documents()]
     contexts: dict = defaultdict(Counter)
-    for word in (b"river", b"stone", b"store", b"rivers"):
-        for context, letter in language_model._letters(word):
-            for i in range(len(context) + 1):
-                contexts[context[i:]][letter[0]] += 1
-    model = language_model.Predictor(contexts)
-    for context in (b"", b" riv", b"sto", b"xyz", b"s"):
-        assert sum(10 ** model.letter(context, bytes([x])) for x in range(256)) == pytest.approx(1)
+    for i, text in rows:
+        if zlib.crc32(b"" if i is None else str(i).encode()) % 7 != 2:
+            for at in range(5, len(text)):
+                for k in range(6):
+                    contexts[text[at - k : at]][text[at]] += 1
+    want = sorted((str(i), round(score_by_hand(text, contexts), 4)) for i, text in rows)
+    got = language_model.document_scores(spark, odd_folder).collect()
+    assert [i for i, _ in want] == sorted(str(r.doc_id) for r in got)
+    assert [x for _, x in sorted((str(r.doc_id), r.score) for r in got)] == pytest.approx([x for _, x in want], abs=1e-3)
+
+
+def test_shuffled_words_score_lower(spark):
+    text = "the river ran past the old mill and the road went on to the market by the green door of the house "
+    words = (text * 3).split()
+    random.Random(4).shuffle(words)
+    docs = spark.createDataFrame([*((i, text * 3) for i in range(20)), (100, " ".join(words))], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language_model.score_documents(docs).collect()}
+    assert score[100] < 2 * score[0]
+
+
+def test_chances_of_the_next_byte_add_up_to_one():
+    words = [b"river", b"stone", b"store", b"rivers", language_model.END]
+    paths, counts = language_model._counted(language_model.Speller(words), [np.arange(5), np.array([1, 3, 4])], np.zeros(2, bool))
+    pairs = np.zeros((256, 256))
+    np.add.at(pairs, (paths >> 40, paths & 255), counts)
+    for context in (b"\0\0\0\0 ", b"r riv", b"e sto", b"vwxyz", b"xyz s"):
+        asked = int.from_bytes(context[::-1]) * 256 + np.arange(256)
+        both = language_model._summed([paths, asked], [counts, np.zeros(256)])
+        chances = dict(zip(both[0].tolist(), language_model.log_chances(*both, pairs)))
+        assert sum(10 ** chances[x] for x in asked.tolist()) == pytest.approx(1)
 
 
 def test_classifier_agrees_with_labels(spark, data_root):
