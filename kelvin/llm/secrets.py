@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvin.llm.native import find_spans, let
+from kelvin.llm.native import find_spans, let, total
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -28,12 +28,22 @@ DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKL
 # that alphabet coincide.
 ENCODINGS = [
     ("hex", DIGITS + "abcdef", 0.13),
+    ("upper-case hex", DIGITS + "ABCDEF", 0.13),
     ("letters", LOWER, 0.075),
+    ("capitals", UPPER, 0.075),
     ("base32", "234567" + UPPER, 0.075),
     ("alphanumeric", DIGITS + LOWER, 0.072),
+    ("capitals with digits", DIGITS + UPPER, 0.072),
+    ("mixed letters", UPPER + LOWER, 0.065),
+    ("mixed alphanumeric", DIGITS + UPPER + LOWER, 0.065),
     ("base64", DIGITS + UPPER + LOWER + "+/_=-", 0.065),
 ]
 
+# Of the finds, how many may be ordinary text.  At 0.05, made-up keys of 32
+# characters are found in nearly all short documents, and those of 40 also among
+# 20 long words; at 0.001 most of either are lost.
+FALSE_SHARE = 0.05
+
 
 def _tail(z: Column) -> Column:
     """Normal upper tail probability, by a closed form good to a few percent."""
@@ -51,33 +61,45 @@ def _changes_z(bits: Column) -> Column:
     return F.when(spread > 0, (runs - 1 - pairs / n) / F.sqrt(spread)).otherwise(F.lit(99.0))
 
 
+def _serial_z(places: Column) -> Column:
+    """Score of the correlation between neighbouring numbers against chance."""
+    n = F.size(places)
+
+    def of(apart: Column) -> Column:
+        add = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
+        spread = add(F.transform(apart, lambda x: x * x))
+        shared = add(F.zip_with(F.slice(apart, F.lit(1), n - 1), F.slice(apart, F.lit(2), n - 1), lambda x, y: x * y))
+        return F.when(spread > 0, (n * shared / spread + 1) / F.sqrt(n)).otherwise(F.lit(99.0))
+
+    return let(total(places) / n, lambda mean: let(F.transform(places, lambda x: x - mean), of))
+
+
 def _text_chance(token: Column) -> Column:
     """Chance that ordinary text looks as random as ``token``; 1 where the runs
     or the serial correlation show that it isn't."""
+    characters = F.array_remove(F.split(token, ""), "")
 
-    def tested(alphabet: str, coincide: float) -> Column:
-        k, n = float(len(alphabet)), F.length(token).cast("double")
-        halves = F.translate(token, alphabet, "".join("01"[2 * i >= k] for i in range(len(alphabet))))
-        parity = F.translate(token, alphabet, "".join("01"[i % 2] for i in range(len(alphabet))))
+    def tested(code: Column) -> Column:
+        k, n = F.length(code["alphabet"]).cast("double"), F.length(token).cast("double")
+        places = F.transform(characters, lambda c: F.position(c, code["alphabet"]) - 1)
+        halves = lambda at: F.array_join(F.transform(at, lambda x: F.when(2 * x >= k, "1").otherwise("0")), "")
         squares = F.aggregate(
-            F.array_distinct(F.split(token, "")),
+            F.array_distinct(characters),
             F.lit(0.0),
             lambda a, c: a + F.pow(F.length(token) - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)),
         )
-        excess = k * coincide - 1
+        excess = k * code["coincide"] - 1
         chi = k / n * squares - n
         of_text = (chi - (k - 1) - (n - 1) * excess) / F.sqrt(2 * (k - 1) + 4 * (n - 1) * excess)
-        of_random = (chi - (k - 1)) / F.sqrt(F.lit(2 * (k - 1)))
-        random = (of_random < 3) & (F.abs(_changes_z(halves)) < 3) & (F.abs(_changes_z(parity)) < 3)
-        return F.when(random, _tail(-of_text)).otherwise(F.lit(1.0))
+        of_random = (chi - (k - 1)) / F.sqrt(2 * (k - 1))
+        related = let(places, lambda at: (F.abs(let(halves(at), _changes_z)) >= 3) | (F.abs(_serial_z(at)) >= 3))
+        return F.when((of_random < 3) & ~related, _tail(-of_text)).otherwise(F.lit(1.0))
 
-    chance = F.lit(1.0)
-    for _, alphabet, coincide in reversed(ENCODINGS):
-        chance = F.when(token.rlike(f"^[{alphabet}]+$"), tested(alphabet, coincide)).otherwise(chance)
-    return chance
+    known = [F.when(token.rlike(f"^[{a}]+$"), F.struct(F.lit(a).alias("alphabet"), F.lit(c).alias("coincide"))) for _, a, c in ENCODINGS]
+    return let(F.coalesce(*known), tested)
 
 
-def random_tokens(text: Column, false_share: float = 0.001) -> Column:
+def random_tokens(text: Column, false_share: float = FALSE_SHARE) -> Column:
     """Spans of tokens that pass the randomness tests, of which at most the
     given share is expected to be ordinary text."""
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import sentencepiece
+from pyspark.sql import functions as F
 from samples import folder_of, odd_documents, prose, with_clashing_columns
 
 from kelvin.llm import personal_data, piece_encoding, quality_rules, secrets
@@ -76,6 +77,33 @@ def test_secrets_of_known_formats(spark, tmp_path):
     assert sum(r.n_random for r in got if r.doc_id is not None and 20 <= r.doc_id < 40) == 0
 
 
+def test_random_keys_of_every_alphabet_are_found(spark):
+    """Keys made up for the test, alone and among 19 long ordinary words."""
+    r = random.Random(8)
+    digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = " ".join(w * 2 for w in ("internationalen", "straightforward", "environnementaux") * 6) + " responsabilidadesresponsabilidades"
+    rows = []
+    for name, letters in {"hex": digits + "ABCDEF", "capitals": digits + upper, "small": digits + lower, "mixed": lower + upper}.items():
+        for n in (32, 40, 64):
+            for _ in range(40):
+                key = "".join(r.choice(letters) for _ in range(n))
+                rows += [(name, n, False, f"see {key} here"), (name, n, True, f"see {key} here {words}")]
+    df = spark.createDataFrame(rows, "name string, n int, long boolean, text string")
+    found = Counter()
+    for x in df.select("name", "n", "long", secrets.random_tokens(df.text).alias("s")).collect():
+        found[x.name, x.n, x.long] += any(s.start == 4 and s.end == 4 + x.n for s in x.s)
+    assert all(k >= 34 for (_, _, long), k in found.items() if not long), found
+    assert all(k >= 36 for (_, n, long), k in found.items() if n == 64), found
+    assert not df.sparkSession.createDataFrame([(words,)], "text string").select(secrets.random_tokens(F.col("text")).alias("s")).first().s
+
+
+def test_related_neighbours_are_not_random(spark):
+    rising = "".join("abcdefghijklmnopqrstuvwxyz0123456789"[i * 36 // 40] for i in range(40))
+    df = spark.createDataFrame([(rising,)], "text string")
+    assert df.select(secrets._serial_z(F.transform(F.split("text", ""), lambda c: F.ascii(c))).alias("z")).first().z > 3
+    assert not df.select(secrets.random_tokens(df.text).alias("s")).first().s
+
+
 def test_redaction_leaves_no_secret(spark):
     df = spark.createDataFrame(made_up_secrets()[:1], "doc_id long, text string")
     text = df.select(secrets.redact(df.text, secrets.secret_spans(df.text))).first()[0]
