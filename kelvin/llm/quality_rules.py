@@ -3,8 +3,9 @@
 A document is compared with what is usual in its language in two ways: how its
 characters divide into classes, and how its words divide into the language's
 most common words and all others.  The distance is the Jensen-Shannon
-divergence (in bits, 0 to 1) to the nearest of the known languages.  Short
-documents are too noisy for this; they only meet the plain rules.
+divergence (in bits, 0 to 1) to the nearest of the known languages.  Even clean
+prose strays from the usual shares by chance, the more the shorter it is, about as
+one over its number of words; the limits allow for that.
 """
 
 from __future__ import annotations
@@ -34,9 +35,10 @@ COMMON_WORDS = {
 
 PLACE_BITS = 30  # of a word's number within its text
 MIN_WORDS = 50  # fewer are rejected
-MIN_TESTED_WORDS = 100  # fewer are not compared with a language
-MAX_CLASS_DIVERGENCE = 0.06
-MAX_WORD_DIVERGENCE = 0.092  # a text with none of the common words is at 0.0924
+# Highest divergence of clean prose: of endless texts, and what is added to it,
+# divided by the number of words.  A text with none of the common words is at 0.0924.
+MAX_CLASS_DIVERGENCE = 0.020, 2.2
+MAX_WORD_DIVERGENCE = 0.050, 12.0
 
 
 def _count(text: Column, char_class: str) -> Column:
@@ -115,9 +117,9 @@ def quality(docs: DataFrame) -> DataFrame:
     """The measures and verdict of every row, beside its own columns in ``row``.
 
     ``base_failed``: fewer than 50 words, or over half of the words in repeated
-    three-word windows.  ``kept``: neither that nor, in documents of at least
-    ``MIN_TESTED_WORDS`` words, too far from every known language.  A null text
-    counts as empty and is rejected."""
+    three-word windows.  ``kept``: neither that nor further from every known
+    language than clean prose of the same length.  A null text counts as empty and
+    is rejected."""
     text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
     known = sorted({w for ws in COMMON_WORDS.values() for w in ws})
     codes = [F.xxhash64(F.lit(w)) for w in known]
@@ -157,8 +159,9 @@ def quality(docs: DataFrame) -> DataFrame:
         words_apart.alias("word_divergence"),
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    far = (F.col("class_divergence") > MAX_CLASS_DIVERGENCE) | (F.col("word_divergence") > MAX_WORD_DIVERGENCE)
-    return out.select("*", failed.alias("base_failed"), (~failed & ~((F.col("n_words") >= MIN_TESTED_WORDS) & far)).alias("kept"))
+    limit = lambda endless, spread: endless + spread / F.greatest(F.col("n_words"), F.lit(1))
+    far = (F.col("class_divergence") > limit(*MAX_CLASS_DIVERGENCE)) | (F.col("word_divergence") > limit(*MAX_WORD_DIVERGENCE))
+    return out.select("*", failed.alias("base_failed"), (~failed & ~far).alias("kept"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,6 +137,17 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert {r.row.doc_id: r.kept for r in quality_rules.quality(df).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_quality_rejects_short_and_nearly_clean_noise(spark):
+    """Menus and symbol junk made up for the test, with a common word here and there."""
+    r = random.Random(6)
+    name = lambda: "".join(r.choice("aeiourstlnm") for _ in range(r.randrange(4, 9)))
+    menu = lambda n: " | ".join(name().title() for _ in range(n // 2)) + " the"
+    junk = lambda n: " ".join(name() + r.choice(["#", "$$", "%", "&*"]) for _ in range(n)) + " of the"
+    df = spark.createDataFrame([(i, f(n)) for i, (f, n) in enumerate((f, n) for f in (menu, junk) for n in (60, 80, 150, 600))], "doc_id long, text string")
+    got = quality_rules.quality(df).collect()
+    assert not any(x.kept or x.base_failed for x in got if x.n_words >= 50), got
+
+
 def luhn(digits: str) -> bool:
     return sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
 
