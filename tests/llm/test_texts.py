@@ -184,6 +184,18 @@ def test_personal_data_of_documents(spark, tmp_path):
     assert Counter((x.doc_id, x.n_email, x.n_ip, x.n_card, x.n_phone, x.base_sha256) for x in got) == want
 
 
+def test_personal_data_in_other_spellings(spark):
+    """Addresses and numbers are made up for the test."""
+    r = random.Random(3)
+    number = lambda: f"{r.randrange(100, 999)} {r.randrange(1000, 9999)} {r.randrange(100, 999)}"
+    known = [(i, f"{prose(i, 20)} call +{r.randrange(10, 99)} {number()} or write to user{i}@mail{i}.example today") for i in range(200)]
+    other = [(1000 + i, f"{prose(i, 20)} call {number()} or write to user{i} (at) mail{i}.example today") for i in range(200)]
+    noise = [(2000 + i, f"{prose(i, 20)} file {r.randbytes(20).hex()}a12345678901b today") for i in range(200)]
+    got = personal_data.personal_spans(spark.createDataFrame(known + other + noise, "doc_id long, text string")).collect()
+    found = Counter((x.doc_id // 1000, s.rank) for x in got for s in x.spans)
+    assert found[1, 4] >= 320 and found[2, 4] <= 10, found
+
+
 def test_empty_tables(spark, empty_folder):
     for query in (piece_encoding.document_pieces, secrets.document_secrets, quality_rules.document_quality, personal_data.document_personal_data):
         assert query(spark, empty_folder).count() == 0
