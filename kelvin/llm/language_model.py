@@ -14,6 +14,7 @@ corpus-wide tables.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
@@ -30,12 +31,31 @@ ORDER = 5
 START = b"\0" * (ORDER - 1) + b" "  # stands before each document
 BLOCK_WORDS = 2_000_000
 CHUNK_WORDS = 200_000  # spelled out at a time
-GROUP_BLOCKS = 64  # blocks whose paths are looked up in one task
+GROUP_PATHS = 50_000_000  # of blocks that are looked up together, or as many as the model has
 BUCKETS = 251  # of paths, by the last two bytes of their context
 END = b""  # the token that closes each document; no word is empty
 FOLDS, HELD_OUT = 7, 2
 COUNTED = pa.list_(pa.int64())
-ROW = [("part", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("words", pa.list_(pa.int32())), ("word", pa.binary()), ("number", pa.int32()), ("n", pa.int64()), ("bucket", pa.int32()), ("paths", COUNTED), ("counts", COUNTED)]
+ROW = [("part", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("words", pa.binary()), ("word", pa.binary()), ("number", pa.int32()), ("n", pa.int64()), ("bucket", pa.int32()), ("paths", COUNTED), ("counts", COUNTED)]
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Seven bits of each number to a byte, the lowest first; all bytes of a number but
+    its last have the eighth bit set."""
+    sizes = 1 + sum((numbers >= 1 << b).astype(np.int64) for b in (7, 14, 21, 28))
+    starts = np.cumsum(sizes) - sizes
+    out = np.empty(sizes.sum(), np.uint8)
+    for k in range(sizes.max(initial=0)):
+        has = np.flatnonzero(sizes > k)
+        out[starts[has] + k] = numbers[has] >> 7 * k & 127 | (sizes[has] > k + 1) << 7
+    return out.tobytes()
+
+
+def unpacked(data: np.ndarray) -> np.ndarray:
+    """The numbers that ``packed`` made bytes of."""
+    starts = np.flatnonzero(np.append(True, data[:-1] < 128)) if len(data) else np.zeros(0, np.int64)
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
+    return np.add.reduceat((data & 127).astype(np.int64) << 7 * place, starts) if len(data) else starts
 
 
 class Speller:
@@ -100,13 +120,13 @@ def _numbered(docs: DataFrame) -> DataFrame:
         part = TaskContext.get().partitionId() << 24
 
         def block(rows: list) -> Iterator[pa.RecordBatch]:
-            numbers = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(r[2] for r in rows)))}
+            numbers = {w: i for i, (w, _) in enumerate(Counter(chain.from_iterable(r[2] for r in rows)).most_common())}
             lists = [np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)) for _, _, words in rows]
             train = [words for words, (_, held_out, _) in zip(lists, rows) if not held_out]
             counts = np.bincount(np.concatenate(train), minlength=len(numbers)) if train else np.zeros(len(numbers), np.int64)
             for i in range(0, len(rows), 500):
                 ids, outs, _ = zip(*rows[i : i + 500])
-                yield _rows(part=[part] * len(ids), doc_id=ids, held_out=outs, words=lists[i : i + 500])
+                yield _rows(part=[part] * len(ids), doc_id=ids, held_out=outs, words=list(map(packed, lists[i : i + 500])))
             known = list(numbers)
             for i in range(0, len(known), 50_000):
                 words = known[i : i + 50_000]
@@ -131,7 +151,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % FOLDS
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), (fold == HELD_OUT).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(run, "part long, doc_id long, held_out boolean, words array<int>, word binary, number int, n long, bucket int, paths array<long>, counts array<long>")
+    return texts.mapInArrow(run, "part long, doc_id long, held_out boolean, words binary, word binary, number int, n long, bucket int, paths array<long>, counts array<long>")
 
 
 def _rows(**columns) -> pa.RecordBatch:
@@ -204,13 +224,16 @@ def _model(paths: DataFrame) -> DataFrame:
         path, counts = _summed(*zip(*known))
         scores = log_chances(path, counts, pairs.value)
         for i in range(0, len(path), 100_000):
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([key[0].as_py()], pa.int32()), "paths": [path[i : i + 100_000]], "scores": [scores[i : i + 100_000]]})
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array([key[0].as_py()], pa.int32()), "paths": [path[i : i + 100_000]], "scores": pa.array([scores[i : i + 100_000]], pa.list_(pa.float32()))})
 
-    return paths.select("bucket", "paths", "counts").groupBy("bucket").applyInArrow(run, "bucket int, paths array<long>, scores array<double>")
+    return paths.select("bucket", "paths", "counts").groupBy("bucket").applyInArrow(run, "bucket int, paths array<long>, scores array<float>")
 
 
 def _looked_up(paths: DataFrame, model: DataFrame) -> DataFrame:
-    """``(part, paths, scores)``: the paths of each block, scored."""
+    """``(part, paths, scores)``: the paths of each block, scored.
+
+    The model is sent to groups of blocks that have as many paths as itself or more, so
+    its copies never outweigh what they are for."""
 
     def run(own: pa.Table, model: pa.Table) -> pa.Table:
         known, scores = (model[c].combine_chunks().flatten().to_numpy() for c in ("paths", "scores"))
@@ -220,10 +243,11 @@ def _looked_up(paths: DataFrame, model: DataFrame) -> DataFrame:
         ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
         return pa.table({"part": own["part"], "paths": lists, "scores": pa.ListArray.from_arrays(pa.array(ends), pa.array(found))})
 
-    groups = max(1, -(-paths.select("part").distinct().count() // GROUP_BLOCKS))
+    own_size, size = (t.agg(F.sum(F.size("paths"))).first()[0] or 0 for t in (paths, model))
+    groups = max(1, own_size // max(size, GROUP_PATHS))
     own = paths.select("part", "bucket", "paths", F.pmod(F.xxhash64("part"), F.lit(groups)).cast("int").alias("group"))
     model = model.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return own.groupBy("bucket", "group").cogroup(model.groupBy("bucket", "group")).applyInArrow(run, "part long, paths array<long>, scores array<double>")
+    return own.groupBy("bucket", "group").cogroup(model.groupBy("bucket", "group")).applyInArrow(run, "part long, paths array<long>, scores array<float>")
 
 
 class Places:
@@ -269,22 +293,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     own, paths = numbered.where("word is not null"), numbered.where("bucket is not null")
     words = staged(own.groupBy("word").agg(F.sum("n").alias("n")), "words")
     total, known = words.agg(F.sum("n"), F.count(F.when(F.col("n") > 0, 1))).first()
-    scored = staged(_looked_up(paths, staged(_model(paths), "model")), "scored_paths")
+    model = staged(_model(paths), "model")
+    scored = staged(_looked_up(paths, model), "scored_paths")
     smoothed = float((total or 0) + known + 1)
     looked_up = own.select("part", "number", "word").join(words, "word")
 
     def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
         of_paths, texts = (texts.filter(pc.is_valid(texts[c])) for c in ("paths", "words"))
         vocabulary = vocabulary.sort_by("number")
-        counts = vocabulary["n"].to_numpy()
+        counts, spelled = vocabulary["n"].to_numpy(), vocabulary["word"].to_pylist()
         places = Places(of_paths["paths"].combine_chunks().flatten().to_numpy())
-        scores = of_paths["scores"].combine_chunks().flatten().to_numpy()
+        scores = of_paths["scores"].combine_chunks().flatten().to_numpy().astype(float)
         lists = texts["words"].combine_chunks()
-        ids = lists.flatten().to_numpy()
-        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+        ids = unpacked(np.frombuffer(b"".join(lists.to_pylist()), np.uint8))
+        ends = np.append(0, np.flatnonzero(ids == spelled.index(END)) + 1)
         base, seen = (np.add.reduceat(v[ids], ends[:-1]) for v in (np.log10((counts + 1) / smoothed), (counts > 0).astype(np.int64)))
         score = []
-        for _, path, stops in Speller(vocabulary["word"].to_pylist()).paths(np.split(ids, ends[1:-1])):
+        for _, path, stops in Speller(spelled).paths(np.split(ids, ends[1:-1])):
             path[(stops[:, None] - np.arange(1, ORDER + 1)).ravel()] = places.known[0]
             spans = np.column_stack([np.append(0, stops[:-1]), stops - ORDER]).ravel()
             score.append(np.add.reduceat(scores[places.of(path)], spans)[::2])

@@ -102,7 +102,7 @@ def classify(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFrame:
         return rows.select("doc_id", F.lit(0.0).alias("weak_label"), F.lit(0.0).alias("quality"), F.lit(False).alias("kept"))
     patterns, counts = np.array([r["votes"] for r in seen]), np.array([r["count"] for r in seen], float)
     label = {tuple(map(int, p)): float(g) for p, g in zip(patterns, trust(patterns, counts))}
-    share = int(min(1.0, sample / counts.sum()) * 1_000_000)
+    share = int(min(1.0, sample / counts.sum()) * (1 << 62))  # of the hashes, to their last bits
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, labels = [], []
@@ -111,8 +111,8 @@ def classify(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFrame:
             labels += [label[tuple(v)] for v in b["votes"].to_pylist()]
         yield pa.RecordBatch.from_pydict({"weights": [fit_scorer(texts, np.array(labels))]})
 
-    drawn = rows.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1_000_000)) < share).select("text", "votes")
-    fitted = drawn.coalesce(1).mapInArrow(fit, "weights array<double>").first()
+    drawn = rows.where(F.shiftrightunsigned(F.xxhash64("text", "doc_id"), 2) < share).select("text", "votes")
+    fitted = drawn.repartition(1).mapInArrow(fit, "weights array<double>").first()
     shared = docs.sparkSession.sparkContext.broadcast(np.array(fitted[0]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -195,8 +195,9 @@ def repeated_strings(docs: DataFrame, width: int) -> DataFrame:
     return runs.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
-    """``docs`` without the bytes of repeated strings.
+def remove_repeats(docs: DataFrame, width: int = 400, words: int = 0) -> DataFrame:
+    """``docs`` without the bytes of repeated strings; of stretches of such strings,
+    those with fewer ``words`` stay.
 
     One row per row: ``doc_id``, ``n_bytes``, ``removed`` (start and end of
     each removed stretch, in bytes, end exclusive), ``rest`` (the bytes left,
@@ -217,6 +218,8 @@ def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
                         own[-1]["end"] = max(own[-1]["end"], r[1])
                     else:
                         own.append({"start": r[0], "end": r[1]})
+                if words:
+                    own = [s for s in own if len(text[s["start"] : s["end"]].split()) >= words]
                 for s in own:
                     kept.append(text[done : s["start"]])
                     done = s["end"]
@@ -234,19 +237,24 @@ def remove_repeats(docs: DataFrame, width: int = 400) -> DataFrame:
     return with_texts(rows, found, "left").mapInArrow(run, schema)
 
 
-def drop_repeated_passages(docs: DataFrame, width: int = 400) -> DataFrame:
-    """``docs``, same columns, with repeated passages cut from the texts.  Bytes
-    of a character that a cut has split are dropped, and so are documents of
-    which nothing is left; texts that were empty before stay.  A text with such
-    a split character also loses its replacement characters (U+FFFD)."""
-    out = remove_repeats(docs, width).where("n_bytes = 0 or length(rest) > 0")
-    text = F.col("rest").cast("string")
-    clean = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
-    return out.select(*(clean.alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col(f"row.`{c}`") for c in docs.columns))
+def readable(rest: Column) -> Column:
+    """The bytes left of a text as text again.  Bytes of a character that a cut has
+    split are dropped; such a text also loses its replacement characters (U+FFFD)."""
+    text = rest.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+
+
+def drop_repeated_passages(docs: DataFrame, width: int = 400, words: int = 0) -> DataFrame:
+    """``docs``, same columns, with repeated passages of at least ``width`` bytes and so
+    many ``words`` cut from the texts.  Documents of which nothing is left are dropped;
+    texts that were empty before stay."""
+    out = remove_repeats(docs, width, words).where("n_bytes = 0 or length(rest) > 0")
+    return out.select(*(readable(F.col("rest")).alias("text") if c == "text" else F.col("doc_id") if c == "doc_id" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when passages of 400 bytes are not repeated."""
+    """What each document loses when passages of 400 bytes are not repeated, and what
+    is left of it."""
     out = remove_repeats(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"))
     return out.select(
         "doc_id",
@@ -254,4 +262,5 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.length("rest")).cast("long").alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
+        readable(F.col("rest")).alias("text"),
     )

@@ -168,7 +168,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("s", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
     return found.select(
         "doc_id",
-        *(count(k).alias(f"n_{k}") for k in KINDS),
+        *(count(k).alias(f"n_{k}") for k in KINDS if k != "random"),
         F.sha2(spans_text(known), 256).alias("base_sha256"),
         spans_text(F.col("s")).alias("spans"),
+        count("random").alias("n_random"),
     )

@@ -50,13 +50,13 @@ def repeats_by_hand(rows: list[tuple], width: int) -> Counter:
 
 
 def test_repeated_passages(spark, odd_folder):
-    got = repeated_passages.document_repeats(spark, odd_folder)
+    got = repeated_passages.document_repeats(spark, odd_folder).drop("text")
     assert Counter(map(tuple, got.collect())) == repeats_by_hand(odd_documents(), 400)
 
 
 def test_crowded_anchors_are_counted_one_by_one(spark, monkeypatch, odd_folder):
     monkeypatch.setattr(repeated_passages, "HOT_CONTEXTS", 1)
-    got = repeated_passages.document_repeats(spark, odd_folder)
+    got = repeated_passages.document_repeats(spark, odd_folder).drop("text")
     assert Counter(map(tuple, got.collect())) == repeats_by_hand(odd_documents(), 400)
 
 
@@ -79,6 +79,17 @@ def test_cut_texts_keep_their_columns(spark):
     assert repeated_passages.drop_repeated_passages(docs).columns == docs.columns
 
 
+def test_passages_of_over_fifty_words_are_cut(spark):
+    words = "so it was by the sea that we sat all day and saw the old ships go out to the far isles where no one had".split()
+    passage = (words * 3)[:55]
+    short = " ".join(passage[:45]) + " indeed, notwithstanding considerable misunderstandings"
+    docs = [(i, f"{prose(900 + i, 60)} {' '.join(passage[:51])} {prose(950 + i, 60)}") for i in range(5)]
+    docs += [(100 + i, f"{prose(800 + i, 60)} {short} {prose(850 + i, 60)}") for i in range(5)]
+    got = repeated_passages.drop_repeated_passages(spark.createDataFrame(docs, "doc_id long, text string"), width=200, words=51).collect()
+    for r in got:
+        assert (r.text == dict(docs)[r.doc_id]) if r.doc_id >= 100 else "saw the old ships" not in r.text
+
+
 def test_packing_tiles_every_document(spark, odd_folder):
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
     want = Counter()
@@ -248,6 +259,12 @@ def test_shuffled_words_score_lower(spark):
     assert score[100] < 2 * score[0]
 
 
+def test_packed_numbers():
+    numbers = np.array([0, 1, 127, 128, 16383, 16384, 2_000_000, 2_097_152, 300_000_000, 5, 0])
+    assert language_model.unpacked(np.frombuffer(language_model.packed(numbers), np.uint8)).tolist() == numbers.tolist()
+    assert language_model.unpacked(np.zeros(0, np.uint8)).tolist() == [] and language_model.packed(numbers[:0]) == b""
+
+
 def test_chances_of_the_next_byte_add_up_to_one():
     words = [b"river", b"stone", b"store", b"rivers", language_model.END]
     paths, counts = language_model._counted(language_model.Speller(words), [np.arange(5), np.array([1, 3, 4])], np.zeros(2, bool))
