@@ -17,6 +17,8 @@ from kelvin.llm.secrets import redact, secret_spans
 from kelvin.llm.simhash import keep_one_per_group
 from kelvin.llm.staging import staged
 
+SHORTEST_PASSAGE = 200  # bytes; few passages of over 50 words are shorter
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality(docs).where("kept").select("row.*")
@@ -27,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_repeated_passages(docs)
+    return drop_repeated_passages(docs, width=SHORTEST_PASSAGE, words=51)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
