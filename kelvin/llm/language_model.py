@@ -112,6 +112,13 @@ def _counted(speller: Speller, documents: list[np.ndarray], held_out: np.ndarray
     return _summed(found, counts)
 
 
+def _in_buckets(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of sorted paths by bucket, and the bucket of each in that order."""
+    bucket = (paths >> 8 * (ORDER - 1)) % BUCKETS
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
     """Documents as word numbers, and each block's words and paths with their
     counts in training documents.  Blocks close after ``BLOCK_WORDS`` words."""
@@ -132,9 +139,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
                 words = known[i : i + 50_000]
                 yield _rows(part=[part] * len(words), word=words, number=np.arange(i, i + len(words), dtype=np.int32), n=counts[i : i + len(words)])
             paths, counts = _counted(Speller(known), lists, np.array([r[1] for r in rows], bool))
-            bucket = (paths >> 8 * (ORDER - 1)) % BUCKETS
-            order = np.argsort(bucket, kind="stable")
-            used, starts = np.unique(bucket[order], return_index=True)
+            order, buckets = _in_buckets(paths)
+            used, starts = np.unique(buckets, return_index=True)
             yield _rows(part=[part] * len(used), bucket=used.astype(np.int32), paths=np.split(paths[order], starts[1:]), counts=np.split(counts[order], starts[1:]))
 
         rows, size = [], 0
@@ -230,7 +236,7 @@ def _model(paths: DataFrame) -> DataFrame:
 
 
 def _looked_up(paths: DataFrame, model: DataFrame) -> DataFrame:
-    """``(part, paths, scores)``: the paths of each block, scored.
+    """``(part, bucket, scores)``: scores of the paths of each block, in their order.
 
     The model is sent to groups of blocks that have as many paths as itself or more, so
     its copies never outweigh what they are for."""
@@ -241,13 +247,13 @@ def _looked_up(paths: DataFrame, model: DataFrame) -> DataFrame:
         lists = own["paths"].combine_chunks()
         found = scores[order][np.searchsorted(known[order], lists.flatten().to_numpy())]
         ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy())).astype(np.int32)
-        return pa.table({"part": own["part"], "paths": lists, "scores": pa.ListArray.from_arrays(pa.array(ends), pa.array(found))})
+        return pa.table({"part": own["part"], "bucket": own["bucket"], "scores": pa.ListArray.from_arrays(pa.array(ends), pa.array(found))})
 
     own_size, size = (t.agg(F.sum(F.size("paths"))).first()[0] or 0 for t in (paths, model))
     groups = max(1, own_size // max(size, GROUP_PATHS))
     own = paths.select("part", "bucket", "paths", F.pmod(F.xxhash64("part"), F.lit(groups)).cast("int").alias("group"))
     model = model.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    return own.groupBy("bucket", "group").cogroup(model.groupBy("bucket", "group")).applyInArrow(run, "part long, paths array<long>, scores array<float>")
+    return own.groupBy("bucket", "group").cogroup(model.groupBy("bucket", "group")).applyInArrow(run, "part long, bucket int, scores array<float>")
 
 
 class Places:
@@ -299,17 +305,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
     looked_up = own.select("part", "number", "word").join(words, "word")
 
     def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        of_paths, texts = (texts.filter(pc.is_valid(texts[c])) for c in ("paths", "words"))
+        of_paths, texts = (texts.filter(pc.is_valid(texts[c])) for c in ("scores", "words"))
         vocabulary = vocabulary.sort_by("number")
         counts, spelled = vocabulary["n"].to_numpy(), vocabulary["word"].to_pylist()
-        places = Places(of_paths["paths"].combine_chunks().flatten().to_numpy())
-        scores = of_paths["scores"].combine_chunks().flatten().to_numpy().astype(float)
+        scores = of_paths.sort_by("bucket")["scores"].combine_chunks().flatten().to_numpy().astype(float)
         lists = texts["words"].combine_chunks()
         ids = unpacked(np.frombuffer(b"".join(lists.to_pylist()), np.uint8))
         ends = np.append(0, np.flatnonzero(ids == spelled.index(END)) + 1)
         base, seen = (np.add.reduceat(v[ids], ends[:-1]) for v in (np.log10((counts + 1) / smoothed), (counts > 0).astype(np.int64)))
-        score = []
-        for _, path, stops in Speller(spelled).paths(np.split(ids, ends[1:-1])):
+        speller, documents, score = Speller(spelled), np.split(ids, ends[1:-1]), []
+        known, _ = _counted(speller, documents, np.zeros(len(documents), bool))
+        places = Places(known[_in_buckets(known)[0]])
+        for _, path, stops in speller.paths(documents):
             path[(stops[:, None] - np.arange(1, ORDER + 1)).ravel()] = places.known[0]
             spans = np.column_stack([np.append(0, stops[:-1]), stops - ORDER]).ravel()
             score.append(np.add.reduceat(scores[places.of(path)], spans)[::2])
