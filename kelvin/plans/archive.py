@@ -15,7 +15,9 @@ from kelvin.functions import json_records as J
 from kelvin.functions import timefmt
 from kelvin.functions.rows import keep
 from kelvin.operators import curate as C
+from kelvin.operators import fields as X
 from kelvin.operators import reports as R
+from kelvin.operators.recover import recover_times
 from kelvin.session import load, run_dir
 from kelvin.sources import files
 
@@ -166,38 +168,23 @@ def archive_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_object.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("objects"))
 
 
-# Extra payload fields this fleet's producers send, kept on curated rows.
-# Objects (``meta``) are kept as their JSON text.
-FLEET_EXTRA_FIELDS = "humidity double, battery double, meta string, note string"
 DEFAULT_DATE = "2025-10-15"
 # Days rebuilt by default when reprocessing: the ones resends hit most.
 DEFAULT_REPROCESS_DAYS = ["2025-10-10", "2025-10-11", "2025-10-12"]
 
 
-def with_extra_fields(typed: DataFrame, extra_fields: str | None) -> tuple[DataFrame, list[str]]:
-    """Add the ``extra_fields`` (a DDL schema) of each object record as columns."""
-    if not extra_fields:
-        return typed, []
-    schema = T.StructType.fromDDL(extra_fields) if isinstance(extra_fields, str) else extra_fields
-    names = [f.name for f in schema.fields]
-    obj = (~F.col("malformed")) & J.is_object(F.col("record"))
-    parsed = F.when(obj, F.from_json(F.col("record"), schema))
-    return typed.withColumn("_x", parsed).withColumns({n: F.col("_x")[n] for n in names}).drop("_x"), names
+def curated_rows(typed: DataFrame, stored: T.StructType | None = None) -> DataFrame:
+    """Curated rows of typed records, with every other payload field as a column.
 
+    ``typed`` is read twice, first for the names of the fields.  Columns that the table
+    has already keep the type that its ``stored`` schema gives them."""
+    kept = C.curate(typed, extra=["record"])
+    wide = X.with_fields(kept, X.extra_fields(keep(typed, "valid")), stored)
+    others = [F.col(f"`{c}`") for c in wide.columns if c not in C.CURATED_COLUMNS]
+    return wide.select(*C.CURATED_COLUMNS[:4], *others, *files.PARTITION_COLUMNS)
 
-def curate_lines(lines: DataFrame, extra_fields: str | None = None) -> tuple[DataFrame, DataFrame, list[str]]:
-    """(curated rows, dead letters, extra column names) of raw archive lines.
 
-    ``lines`` has ``value`` and optionally ``line_id`` / ``object_key``.
-    """
-    keep = [c for c in ("line_id", "object_key") if c in lines.columns]
-    typed = C.type_readings(C.frame_lines(lines, "value", keep))
-    typed, extra = with_extra_fields(typed, extra_fields)
-    return C.curate(typed, extra=extra), C.dead_letters(typed, keep=keep), extra
-
-
-def curate_run(lines: DataFrame, target: str, dead_letter_path: str | None = None,
-               extra_fields: str | None = FLEET_EXTRA_FIELDS, n: int | None = None) -> T.StructType:
+def curate_run(lines: DataFrame, target: str, dead_letter_path: str | None = None, n: int | None = None) -> T.StructType:
     """One curation run: append curated rows under ``target`` (Snappy Parquet
     by year/month/day, each day's rows brought together) and dead letters as
     JSON under ``dead_letter_path`` when there are any.
@@ -205,14 +192,12 @@ def curate_run(lines: DataFrame, target: str, dead_letter_path: str | None = Non
     The framed and typed records feed both writes, so they are persisted for
     the run and released afterwards.  Returns the schema of the curated rows.
     """
-    keep = [c for c in ("line_id", "object_key") if c in lines.columns]
-    typed = C.type_readings(C.frame_lines(lines, "value", keep))
-    typed, extra = with_extra_fields(typed, extra_fields)
-    typed = typed.persist()
+    known = [c for c in ("line_id", "object_key") if c in lines.columns]
+    typed = C.type_readings(C.frame_lines(lines, "value", known)).persist()
     try:
-        curated = C.curate(typed, extra=extra)
+        curated = curated_rows(typed)
         files.write_curated(curated, target, n)
-        files.write_dead_letters(C.dead_letters(typed, keep=keep), dead_letter_path)
+        files.write_dead_letters(C.dead_letters(typed, keep=known), dead_letter_path)
     finally:
         typed.unpersist()
     return curated.schema
@@ -226,6 +211,20 @@ def curate_archive(spark: SparkSession, data_dir: str, target: str | None = None
     return files.scan_curated(spark, f"{base}/device_telemetry", schema).select(*C.CURATED_COLUMNS)
 
 
+def curate_all_fields(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Curate the whole raw archive and list, from the table as written, the value of
+    every payload field beyond device, temperature and time that a reading kept."""
+    base = target or run_dir(spark, "all-fields")
+    lines = load(spark, data_dir, "archive_lines").select("line_id", "object_key", "value")
+    schema = curate_run(lines, f"{base}/device_telemetry", f"{base}/dead_letters")
+    return X.field_values(files.scan_curated(spark, f"{base}/device_telemetry", schema), ["device_id", "event_time"])
+
+
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archived readings whose timestamp can be repaired, in the curated table's form."""
+    return recover_times(archive_records(spark, data_dir))
+
+
 def curate_archive_files(spark: SparkSession, source: str, target: str,
                          dead_letter_path: str | None = None) -> DataFrame:
     """Curate every raw archive file under ``source`` (nested hour folders,
@@ -250,8 +249,7 @@ def curate_and_report(spark: SparkSession, data_dir: str, date: str = DEFAULT_DA
     return report
 
 
-def reprocess(spark: SparkSession, lines: DataFrame, target: str, days: list[str] | None,
-              extra_fields: str | None = FLEET_EXTRA_FIELDS) -> None:
+def reprocess(spark: SparkSession, lines: DataFrame, target: str, days: list[str] | None) -> None:
     """Curate the raw archive again, disregarding earlier progress, and replace
     the chosen days of the curated table (all days when ``days`` is None).
 
@@ -259,7 +257,8 @@ def reprocess(spark: SparkSession, lines: DataFrame, target: str, days: list[str
     replaces exactly the staged day partitions.  A chosen day for which the
     archive yields no row is truncated to an empty partition.
     """
-    curated, _, extra = curate_lines(lines, extra_fields)
+    typed = C.type_readings(C.frame_lines(lines, "value", []))
+    curated = curated_rows(typed, spark.read.parquet(target).schema)
     if days is not None:
         wanted = None
         for d in days:

@@ -152,7 +152,12 @@ def stream_readings(envelopes: DataFrame) -> DataFrame:
     The decoded payload is one record: text that is not exactly one JSON
     value is malformed.  Adds ``reason`` (null when valid) and ``valid``.
     """
-    d = H.decode_envelopes(envelopes)
+    return payload_readings(H.decode_envelopes(envelopes))
+
+
+def payload_readings(d: DataFrame) -> DataFrame:
+    """``stream_readings`` of records whose text is in ``payload`` already; ``status``
+    is ``ok`` where decoding it went well."""
     recs = J.json_records(F.col("payload"))
     first = F.get(recs, 0)
     one = F.coalesce((F.size(recs) == 1) & ~first["malformed"], F.lit(False))
@@ -200,14 +205,7 @@ def stream_to_curated(spark: SparkSession, data_dir: str, target: str | None = N
     base = target or run_dir(spark, "stream-to-curated")
     env = records(spark, data_dir)
     stream.write_archive_batch(stream.archive_rows(env), f"{base}/archive")
-    archived = stream.read_archive(spark, f"{base}/archive")
-    # The archive keeps undecodable data as it came; re-encode decoded text so
-    # the cold path sees exactly the envelopes' data again.
-    as_env = archived.select(
-        "seq",
-        F.when(F.col("decoded"), codec.encode_text(F.col("payload"))).otherwise(F.col("payload")).alias("data"),
-    )
-    typed = stream_readings(as_env).persist()
+    typed = payload_readings(stream.read_archived_payloads(spark, [f"{base}/archive"])).persist()
     try:
         files.write_curated(C.curate(typed), f"{base}/curated")
         files.write_dead_letters(C.dead_letters(typed, keep=["seq"]), f"{base}/dead_letters")

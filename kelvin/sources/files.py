@@ -14,13 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kelvin.sources.stream import archived_text
+
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 
 def read_raw_archive(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file under ``path`` (any depth, plain or ``.gz``).
 
-    Columns: ``object_key`` (the file's path below ``path``) and ``value``.
+    Columns: ``object_key`` (the file's path below ``path``) and ``value``, what a
+    producer sent: lines as the stream archive stores them are unwrapped.
     Many small files are grouped into one task by
     ``spark.sql.files.maxPartitionBytes`` / ``openCostInBytes``; gzip files
     cannot be split, so each is read by one task.
@@ -29,7 +32,7 @@ def read_raw_archive(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.option("recursiveFileLookup", "true").text(root)
     file_path = F.col("_metadata.file_path")
     key = F.regexp_replace(file_path, r"^.*?" + _regex_escape(root.split(":", 1)[-1]) + "/", "")
-    return lines.select(key.alias("object_key"), "value")
+    return lines.select(key.alias("object_key"), archived_text(F.col("value")).alias("value"))
 
 
 def _regex_escape(s: str) -> str:

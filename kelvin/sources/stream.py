@@ -123,6 +123,41 @@ def write_archive_batch(rows: DataFrame, path: str, compression: str = "gzip") -
     )
 
 
+def write_hour_folders(rows: DataFrame, path: str) -> list[str]:
+    """Write archive rows as gzip text in ``yyyy/MM/dd/HH`` folders below ``path``;
+    returns these folders.
+
+    Spark names the folders of a partitioned write ``column=value``, so they are written
+    aside and each hour's folder is then renamed as a whole."""
+    aside = f"{path.rstrip('/')}/_hours"
+    hour = F.concat_ws("-", F.col("arrival_date").cast("string"), F.lpad(F.col("arrival_hour").cast("string"), 2, "0"))
+    lines = rows.select(hour.alias("hour"), F.to_json(F.struct("seq", "payload", "decoded")).alias("value"))
+    lines.hint("rebalance", "hour").write.option("compression", "gzip").partitionBy("hour").text(aside)
+    spark = rows.sparkSession
+    new_path = spark._jvm.org.apache.hadoop.fs.Path
+    fs, done = new_path(aside).getFileSystem(spark._jsc.hadoopConfiguration()), []
+    for status in fs.listStatus(new_path(aside)):
+        if status.isDirectory():
+            folder = status.getPath().getName().removeprefix("hour=").replace("-", "/")
+            fs.mkdirs(new_path(f"{path}/{folder}").getParent())
+            if not fs.rename(status.getPath(), new_path(f"{path}/{folder}")):
+                raise OSError(f"could not move {status.getPath()} to {path}/{folder}")
+            done.append(folder)
+    return sorted(done)
+
+
+def read_archived_payloads(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Archived records of some folders: ``seq``, ``payload`` (null if the data could not
+    be decoded) and ``status`` as decoding gave it."""
+    rec = F.from_json("value", ARCHIVE_RECORD)
+    rows = spark.read.text(folders).select(rec.alias("r")).select("r.*")
+    return rows.select(
+        "seq",
+        F.when(F.col("decoded"), F.col("payload")).alias("payload"),
+        F.when(F.col("decoded"), F.lit("ok")).otherwise(codec.decode_status(F.col("payload"))).alias("status"),
+    )
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read an archive written by ``archive_stream`` back into rows."""
     lines = spark.read.text(path)

@@ -57,6 +57,6 @@ def test_curate_keeps_extra_fields(spark, workdir):
     lines = spark.createDataFrame(
         [('{"device_id":"a","temperature":20,"timestamp":1760540400,"humidity":40,"meta":{"v":1}}',)], "value string")
     A.curate_run(lines, f"{workdir}/curated")
-    row = spark.read.parquet(f"{workdir}/curated").first()
+    row = spark.read.parquet(f"{workdir}/curated").selectExpr("humidity::int", "meta::string").first()
     assert row["humidity"] == 40 and row["meta"] == '{"v":1}'
     assert C.CURATED_COLUMNS[0] == "device_id"
