@@ -71,9 +71,12 @@ def out_of_range_readings(spark: SparkSession, data_dir: str, lo: float = C.TEMP
     )
 
 
-def archive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record curation rejects, with its reason and original text."""
-    return C.dead_letters(typed_archive(spark, data_dir), keep=["line_id"])
+def archive_dead_letters(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every record curation rejects, with its reason and original text, as appended to
+    the JSON files in ``target``; without any, no file is written."""
+    path = target or f"{run_dir(spark, 'dead-letters')}/json"
+    found = C.dead_letters(typed_archive(spark, data_dir), keep=["line_id"])
+    return spark.read.schema(found.schema).json(path) if files.write_dead_letters(found, path) else found
 
 
 def curation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -283,7 +283,9 @@ WHERE date_diff('microsecond', last_before, event_time) > 21600000000
 
 
 def envelopes(readings: DataFrame, key: str = "device_id") -> DataFrame:
-    """Readings as stream envelopes: partition_key and base64 JSON ``data``.
+    """Readings as stream envelopes: partition_key, base64 JSON ``data``, and the
+    ``seq`` and ``arrival_ts`` that the stream gives them, by which consumers tell the
+    last write.
 
     Doubles are written by the JSON writer in their shortest round-trip
     form, so decoding gives back the exact values.
@@ -292,6 +294,8 @@ def envelopes(readings: DataFrame, key: str = "device_id") -> DataFrame:
     return readings.select(
         F.col(key).alias("partition_key"),
         codec.encode_text(payload).alias("data"),
+        F.monotonically_increasing_id().alias("seq"),
+        F.current_timestamp().alias("arrival_ts"),
     )
 
 
