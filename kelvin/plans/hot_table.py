@@ -116,6 +116,19 @@ WHERE rn = 1
 """
 
 
+def store_by_device(items: DataFrame, name: str, path: str, buckets: int = 256) -> None:
+    """Store items as the catalog table ``name``, bucketed by device and sorted by time,
+    so that the history of one device is read from one bucket.
+
+    Rows of a bucket are brought together first; adaptive execution deals a bucket that
+    is much larger than others, as of a busy device, to several tasks."""
+    bucket = F.pmod(F.hash("device_id"), F.lit(buckets))
+    (
+        items.select(*H.ITEM_COLUMNS).withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+        .write.mode("overwrite").option("path", path).bucketBy(buckets, "device_id").sortBy("event_ts").saveAsTable(name)
+    )
+
+
 def device_history(spark: SparkSession, data_dir: str, device_id: str = DEFAULT_DEVICE,
                    start=None, end=None) -> DataFrame:
     return H.device_history(items(spark, data_dir), device_id, start, end).select(

@@ -4,6 +4,7 @@ import base64
 import datetime as dt
 import glob
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -79,3 +80,22 @@ def test_one_reading_from_the_far_future_stops_no_counts(spark, tmp_path):
         counts.writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/c").trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
     got = spark.read.schema(counts.schema).parquet(f"{tmp_path}/out").select(F.unix_seconds("minute_start"), "readings").collect()
     assert sorted(map(tuple, got)) == [(T0, 1), (T0 + 60, 1)]
+
+
+def test_one_device_is_read_from_one_bucket(spark, tmp_path, capsys):
+    from kelvin.plans import hot_table
+
+    rows = [(f"d{i % 40}", i, i, "{}", i, i) for i in range(2000)]
+    kind = "device_id string, event_ts decimal(38,18), temperature decimal(38,18), raw string, expires_at bigint, seq bigint"
+    items = spark.createDataFrame([(d, *map(Decimal, r[:2]), *r[2:]) for d, *r in rows], kind)
+    hot_table.store_by_device(items, "items_by_device", f"{tmp_path}/items", buckets=16)
+    # Plans name the selected buckets only if Spark doesn't choose by itself how to scan.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        got = H.device_history(spark.table("items_by_device"), "d7", start=100, end=1000)
+        got.explain("formatted")
+        assert "SelectedBucketsCount: 1 out of 16" in capsys.readouterr().out
+        assert [int(r.event_ts) for r in got.collect()] == [i for i in range(100, 1000) if i % 40 == 7]
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+        spark.sql("DROP TABLE items_by_device")
