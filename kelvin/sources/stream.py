@@ -149,8 +149,9 @@ def write_hour_folders(rows: DataFrame, path: str) -> list[str]:
 def read_archived_payloads(spark: SparkSession, folders: list[str]) -> DataFrame:
     """Archived records of some folders: ``seq``, ``payload`` (null if the data could not
     be decoded) and ``status`` as decoding gave it."""
-    rec = F.from_json("value", ARCHIVE_RECORD)
-    rows = spark.read.text(folders).select(rec.alias("r")).select("r.*")
+    # Through an array, so that later steps take each record's fields as they are
+    # instead of parsing the line again for every use.
+    rows = spark.read.text(folders).select(F.inline(F.array(F.from_json("value", ARCHIVE_RECORD))))
     return rows.select(
         "seq",
         F.when(F.col("decoded"), F.col("payload")).alias("payload"),
