@@ -73,3 +73,17 @@ def local_midnight_epoch(date: str) -> int:
 
     y, m, d = parse_day(date)
     return (_dt.date(y, m, d) - _dt.date(1970, 1, 1)).days * 86400 - LOCAL_OFFSET_S
+
+
+def wall_micros(t: Column) -> Column:
+    """A wall-clock timestamp_ntz as microseconds since 1970-01-01 of the same clock,
+    whatever the session's time zone."""
+    days = F.unix_date(F.to_date(t)).cast("bigint")
+    minutes = (days * 24 + F.hour(t)) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
+def from_wall_micros(micros: Column) -> Column:
+    """The timestamp_ntz that ``wall_micros`` counted."""
+    seconds = (micros.cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

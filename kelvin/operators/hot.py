@@ -101,8 +101,10 @@ def expires_at(event_ts: Column, retention_s: int = timefmt.RETENTION_S) -> Colu
     return F.try_add(event_ts.try_cast("bigint"), F.lit(retention_s).cast("bigint"))
 
 
-def shape_items(classified: DataFrame, seq: str = "seq", retention_s: int = timefmt.RETENTION_S) -> DataFrame:
-    """Accepted records as sparse items: exact decimals, raw payload, expiry."""
+def shape_items(classified: DataFrame, seq: str = "seq", retention_s: int = timefmt.RETENTION_S,
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted records as sparse items: exact decimals, raw payload, expiry, and
+    the records' ``extra`` columns."""
     return keep(classified, F.col("outcome") == "accepted").select(
         F.col(seq).alias("seq") if seq != "seq" else F.col("seq"),
         "device_id",
@@ -110,6 +112,7 @@ def shape_items(classified: DataFrame, seq: str = "seq", retention_s: int = time
         F.col("temperature").cast(DECIMAL).alias("temperature"),
         F.col("payload").alias("raw"),
         expires_at(F.col("event_ts"), retention_s).alias("expires_at"),
+        *extra,
     )
 
 

@@ -73,6 +73,41 @@ def device_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unify_device_ids(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite the history so that each device has one id, and return the result.
+
+    Ids that differ in case or outer white space become the spelling with the most rows.
+    Readings that are then stored twice are reduced to one. The table, with all its
+    columns, is written to ``target`` (a run folder by default).
+
+    Only spellings that lose are looked up, so the join leaves most rows as they are."""
+    h = history(spark, data_dir)
+    spellings = h.groupBy("device_id").agg(F.count(F.lit(1)).alias("n"))
+    main = F.min_by("device_id", F.struct(-F.col("n"), F.col("device_id")))
+    devices = spellings.groupBy(normalized_id(F.col("device_id"))).agg(
+        F.collect_list("device_id").alias("ids"), main.alias("main_id"))
+    renamed = devices.select(F.explode("ids").alias("device_id"), "main_id").where("device_id != main_id")
+    extra = [c for c in h.columns if c not in C.CURATED_COLUMNS]
+    unified = h.join(renamed, "device_id", "left").withColumn("device_id", F.coalesce("main_id", "device_id"))
+    rows = C.dedup_readings(unified.drop("main_id"), tiebreak=extra).transform(C.with_date_parts)
+    path = target or f"{run_dir(spark, 'unified')}/device_telemetry"
+    files.write_curated(rows.select(*h.columns), path)
+    return files.scan_curated(spark, path, h.schema).select(*C.CURATED_COLUMNS)
+
+
+UNIFY_DEVICE_IDS_SQL = """
+WITH spellings AS (
+  SELECT device_id, lower(regexp_replace(device_id, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS device, count(*) AS n
+  FROM telemetry_history GROUP BY device_id),
+names AS (SELECT device_id, first_value(device_id) OVER (PARTITION BY device ORDER BY n DESC, device_id) AS main_id
+          FROM spellings)
+SELECT main_id AS device_id, temperature, "timestamp", event_time, year(event_time)::INT AS year,
+       month(event_time)::INT AS month, day(event_time)::INT AS day
+FROM telemetry_history JOIN names USING (device_id)
+QUALIFY row_number() OVER (PARTITION BY main_id, event_time ORDER BY "timestamp" DESC, temperature DESC) = 1
+"""
+
+
 def daily_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """p05 / p50 / p95 temperature per device and day, from a mergeable sketch."""
     q = F.percentile_approx("temperature", [0.05, 0.5, 0.95], PERCENTILE_ACCURACY)

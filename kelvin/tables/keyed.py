@@ -32,7 +32,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
+    # A write without rows leaves only its marker.
+    return fs.exists(p) and any(not f.getPath().getName().startswith("_") for f in fs.listStatus(p))
 
 
 def keep_last(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
