@@ -175,24 +175,34 @@ def json_type(v: Column) -> Column:
     return F.when(v.isNotNull(), F.coalesce(lookup[head], F.lit("number")))
 
 
-def _number_text(text: Column, name: str) -> Column:
+def _number_text(text: Column, name: str, value: Column) -> Column:
     """The number of a top-level field as written, which parsing would round or
-    reformat; null if an inner object has a number of that name too."""
+    reformat. Inner objects may have a field of that name too, so the number must
+    equal the parsed ``value``."""
     found = F.regexp_extract_all(text, F.lit(f'"{name}"{JSON_WS_CLASS}*:{JSON_WS_CLASS}*([-+.0-9eE]+)'), F.lit(1))
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    number = F.try_variant_get(value, "$", "double")
+    return F.try_element_at(F.filter(found, lambda n: n.try_cast("double") == number), F.lit(-1))
 
 
-def with_field_forms(df: DataFrame, fields: str, names: list[str], text: str = "payload") -> DataFrame:
+def with_field_forms(df: DataFrame, fields: str, names: list[str], text: str = "payload",
+                     spelled: tuple[str, ...] = ("device_id",)) -> DataFrame:
     """Add, for each variant field ``fields.<n>``, its JSON type as ``_<n>_t``
-    and its text as ``_<n>_s`` (a string's own text, a number as written in the
-    JSON ``text``, a boolean as JSON text).  Later steps refer to these columns by name, so each field
-    is inspected once per row."""
+    and its text as ``_<n>_s`` (a string's own text, a number of the JSON ``text`` without
+    loss, a boolean as JSON text).  Later steps refer to these columns by name, so each field
+    is inspected once per row.
+
+    Numbers keep their value when parsed, except for those that become doubles; only
+    these, and the ``spelled`` fields, whose spelling matters, are looked up in the text."""
     cols = {}
     for n in names:
         v = F.col(fields)[n]
+        parsed = F.try_variant_get(v, "$", "string")
         cols[f"_{n}_t"] = json_type(v)
-        cols[f"_{n}_s"] = F.when(cols[f"_{n}_t"] == "number", _number_text(F.col(text), n))
-        cols[f"_{n}_s"] = F.coalesce(cols[f"_{n}_s"], F.try_variant_get(v, "$", "string"))
+        if n in spelled:
+            changed = (cols[f"_{n}_t"] == "number") & ((F.schema_of_variant(v) != "BIGINT") | (parsed == "0"))
+        else:
+            changed = F.schema_of_variant(v) == "DOUBLE"
+        cols[f"_{n}_s"] = F.coalesce(F.when(changed, _number_text(F.col(text), n, v)), parsed)
     return df.withColumns(cols)
 
 

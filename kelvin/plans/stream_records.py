@@ -44,7 +44,8 @@ def _field_text(n: str):
 def parse_stream_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payload's three fields as text, or a parse error."""
     names = ["device_id", "temperature", "timestamp"]
-    p = J.with_field_forms(H.parse_payloads(H.decode_envelopes(records(spark, data_dir))), "fields", names)
+    payloads = H.parse_payloads(H.decode_envelopes(records(spark, data_dir)))
+    p = J.with_field_forms(payloads, "fields", names, spelled=tuple(names))
     return p.select(
         "seq",
         (~F.col("is_object")).alias("parse_error"),

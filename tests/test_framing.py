@@ -108,3 +108,18 @@ def test_field_inventory_counts_objects(spark, workdir, monkeypatch):
     monkeypatch.setattr(A2, "load", lambda spark_, d, name: lines)
     got = {(r["field"], r["json_type"]): r["objects"] for r in A2.archive_field_inventory(spark, workdir).collect()}
     assert got == {("a", "number"): 1, ("a", "string"): 1, ("b", "object"): 1}
+
+
+def test_numbers_are_read_as_written_at_the_top_level(spark):
+    from kelvin.operators import hot as H
+
+    texts = [
+        '{"device_id":7.0,"meta":{"device_id":9},"timestamp":1e3,"temperature":1.50}',
+        '{"meta":{"timestamp":5},"device_id":12.30,"timestamp":1.2345678901234567890e1,"temperature":-0.0}',
+        '{"device_id":-0,"timestamp":12,"temperature":"2.50"}',
+    ]
+    rows = spark.createDataFrame([(t, "ok") for t in texts], "payload string, status string")
+    got = H.classify_payloads(rows).select("device_id", "event_ts", "temperature").collect()
+    assert [r.device_id for r in got] == ["7.0", "12.30", "-0"]
+    assert [str(r.event_ts.normalize()) for r in got] == ["1E+3", "12.34567890123456789", "12"]
+    assert [float(r.temperature) for r in got] == [1.5, 0, 2.5]
