@@ -28,7 +28,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 LOOSE = [re.compile(r"\(?[0-9]{2,}\)?(?:[\x20./-]?\(?[0-9]{2,}\)?){2,}"), re.compile(r"(?<![\w.+-])[\w.+-]{1,64}\x20?(?:@|\(at\)|\[at\])\x20?[\w-]{2,64}[\w.-]{0,64}")]
-TRAINING_DOCUMENTS = 3000
 AT = re.compile(r"\x20?(?:@|\(at\)|\[at\])\x20?")
 NEAR_ADDRESS = r"[\w.+-]\x20?(?:@|\(at\)|\[at\])\x20?[\w-]{2}"  # in every text with a loose address; quick to look for
 FIRST_GROUP = re.compile(r"\(?[0-9]+\)?[\x20./-]?")
@@ -99,17 +98,13 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def fit_judge(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, recall: float = RECALL, lessons_each: int = 20) -> tuple[list, np.ndarray]:
-    """Trees and thresholds (for numbers, for addresses), learnt from at most
-    ``documents`` documents with proposals in them, drawn by a hash of their id, and at
-    most ``lessons_each`` times as many proposals, drawn by a hash of their features.
-    Of a sort without strict finds, or if all proposals are strict finds, nothing
-    beyond the strict formats is accepted."""
+def fit_judge(docs: DataFrame, recall: float = RECALL) -> tuple[list, np.ndarray]:
+    """Trees and thresholds (for numbers, for addresses), learnt from all proposals in
+    all documents.  Of a sort without strict finds, or if all proposals are strict finds,
+    nothing beyond the strict formats is accepted."""
     proposed = F.col("text").rlike(LOOSE[0].pattern) | F.col("text").rlike(NEAR_ADDRESS)
-    ids = [r[0] for r in _texts(docs).where(proposed).select(F.col("doc_id").alias("i")).where("i is not null").distinct().orderBy(F.xxhash64("i")).limit(documents).collect()]
-    width = len(features("", 0, 0))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             x, y = [], []
             for text in b["text"].to_pylist():
@@ -118,14 +113,25 @@ def fit_judge(docs: DataFrame, documents: int = TRAINING_DOCUMENTS, recall: floa
                     y.append(strict)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.list_(pa.float64())), pa.array(y, pa.bool_())], ["x", "y"])
 
-    rows = _texts(docs).where(F.col("doc_id").isin(ids)).mapInArrow(run, "x array<double>, y boolean").orderBy(F.xxhash64("x"), "x", "y").limit(lessons_each * documents).toPandas() if ids else None
-    if rows is None or rows["y"].nunique() < 2:
-        return [0.0], np.full(2, np.inf)
-    x, y = np.array(rows["x"].tolist()).reshape(-1, width), rows["y"].to_numpy(float)
-    trees = fit_trees(x, y)
-    scores = predict(trees, x)
-    strict = [scores[(y == 1) & (x[:, ADDRESS] == kind)] for kind in (0, 1)]
-    return trees, np.array([np.quantile(s, 1 - recall) if len(s) else np.inf for s in strict])
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = b["x"].flatten().to_numpy().reshape(b.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array(x[:, ADDRESS].astype(int)), pa.array(predict(trees, x)), b["yes"]], ["kind", "score", "yes"])
+
+    learnt = _texts(docs).where(proposed).mapInArrow(learn, "x array<double>, y boolean")
+    examples = learnt.groupBy("x").agg(F.count("y").alias("total"), F.count_if("y").alias("yes")).persist()
+    thresholds = np.full(2, np.inf)
+    try:
+        total, yes = examples.agg(F.sum("total"), F.sum("yes")).first()
+        if not yes or yes == total:
+            return [0.0], thresholds
+        trees = fit_trees(examples)
+        scores = examples.where("yes > 0").mapInArrow(score, "kind long, score double, yes long")
+        for kind, least in scores.groupBy("kind").agg(F.percentile("score", F.lit(1 - recall), F.col("yes"))).collect():
+            thresholds[kind] = least
+        return trees, thresholds
+    finally:
+        examples.unpersist()
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:

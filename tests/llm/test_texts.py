@@ -6,11 +6,14 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from samples import folder_of, odd_documents, prose, with_clashing_columns
 
 from kelvin.llm import personal_data, piece_encoding, quality_rules, secrets
+from kelvin.llm.boosting import fit_trees, predict
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -196,6 +199,29 @@ def test_personal_data_in_other_spellings(spark):
     assert found[1, 4] >= 320 and found[2, 4] <= 10, found
 
 
+def test_personal_data_is_judged_by_all_documents(spark):
+    """Numbers and the only address are made up for the test."""
+    r = random.Random(5)
+    digits = lambda n: "".join(r.choice("123456789") for _ in range(n))
+    number = lambda: " ".join(digits(r.randrange(2, 5)) for _ in range(3))
+    texts = [f"call {'+4' * (i % 3 > 0)}{number()}{r.choice(['.', ' now', 'x', ', 12'])}" for i in range(4000)]
+    texts[2584] = "write to user@mail.example"
+    trees, thresholds = personal_data.fit_judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    strict = np.array([x for text in texts for x, known in personal_data.lessons(text) if known], float)
+    for kind in (0, 1):
+        scores = predict(trees, strict[strict[:, personal_data.ADDRESS] == kind])
+        assert thresholds[kind] == pytest.approx(np.quantile(scores, 0.1), abs=1e-9)
+
+
+def test_trees_do_not_depend_on_the_order_of_examples(spark):
+    r = random.Random(8)
+    rows = [([float(a), float(b)], 10, r.randrange(3) + 7 * (a > 4) * (b < 6)) for a in range(9) for b in range(9)]
+    examples = lambda some: spark.createDataFrame(some, "x array<double>, total long, yes long").repartition(5)
+    trees = fit_trees(examples(rows), rounds=3)
+    assert trees == fit_trees(examples(rows[::-1]), rounds=3, rows_per_task=20)
+    assert trees[1][:2] == (0, 4.0) and trees[1][3][:2] == (1, 5.0)
+
+
 def test_empty_tables(spark, empty_folder):
     for query in (piece_encoding.document_pieces, secrets.document_secrets, quality_rules.document_quality, personal_data.document_personal_data):
         assert query(spark, empty_folder).count() == 0
