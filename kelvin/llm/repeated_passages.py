@@ -3,9 +3,10 @@
 Every string of ``width`` bytes that starts at two or more places, in one or
 several documents, is removed wherever it occurs.
 
-1. Each such string has an anchor: its 32-byte stretch with the smallest hash.
-   Neighbouring strings mostly share one, so a document divides into *contexts*
-   of strings with a common anchor.  Equal strings have equal anchors.
+1. Each such string has an anchor: of its stretches of two fifths of ``width``, the
+   one with the smallest hash.  Neighbouring strings mostly share one, so a document
+   divides into *contexts* of strings with a common anchor.  Equal strings have equal
+   anchors; common phrases are mostly too short to fill one.
 2. A context whose anchor is found nowhere else holds no repeat; one that is
    found again as a whole holds nothing but repeats.
 3. The rest, mostly around the ends of copied passages, is dealt into shards by
@@ -29,7 +30,6 @@ from pyspark.sql.types import StructType
 from kelvin.llm.staging import staged
 from kelvin.llm.suffix_sort import sort_suffixes
 
-ANCHOR = 32
 BLOCK = 1 << 20  # strings of a document handled at a time
 SHARD_BYTES = 4 << 20
 HOT_CONTEXTS = 5000  # different contexts of one anchor that a shard takes
@@ -58,11 +58,12 @@ def rolling_hashes(text: np.ndarray, length: int) -> np.ndarray:
 
 def contexts(text: bytes, width: int) -> Iterator[tuple[np.ndarray, ...]]:
     """Blocks of (anchor, hash of the whole context, first and last string)."""
+    anchor = max(1, width * 2 // 5)
     for base in range(0, len(text) - width + 1, BLOCK):
         part = text[base : base + BLOCK + width - 1]
-        hashes = rolling_hashes(np.frombuffer(part, np.uint8), ANCHOR)
+        hashes = rolling_hashes(np.frombuffer(part, np.uint8), anchor)
         # Smallest hash of each window, the leftmost of equal ones.
-        window, low = width - ANCHOR + 1, np.uint64((1 << 21) - 1)
+        window, low = width - anchor + 1, np.uint64((1 << 21) - 1)
         keys = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
         rows = np.append(keys, np.full(-len(keys) % window, ~np.uint64(0))).reshape(-1, window)
         ahead = np.minimum.accumulate(rows, 1).ravel()

@@ -60,6 +60,14 @@ def test_crowded_anchors_are_counted_one_by_one(spark, monkeypatch, odd_folder):
     assert Counter(map(tuple, got.collect())) == repeats_by_hand(odd_documents(), 400)
 
 
+def test_common_phrases_are_no_anchors():
+    r = random.Random(5)
+    phrase = b"a phrase of some length, such as a notice or the heading of a form, that both texts repeat all over, each time between other bytes"
+    texts = [b"".join(r.randbytes(20) + phrase for _ in range(60)) for _ in range(2)]
+    a, b = ({int(x) for block in repeated_passages.contexts(t, 400) for x in block[0]} for t in texts)
+    assert a and b and not a & b
+
+
 def test_suffix_order_and_prefixes(monkeypatch):
     monkeypatch.setattr(suffix_sort, "IN_MEMORY", 10)
     monkeypatch.setattr(suffix_sort, "CHUNK", 7)
