@@ -123,3 +123,8 @@ def test_numbers_are_read_as_written_at_the_top_level(spark):
     assert [r.device_id for r in got] == ["7.0", "12.30", "-0"]
     assert [str(r.event_ts.normalize()) for r in got] == ["1E+3", "12.34567890123456789", "12"]
     assert [float(r.temperature) for r in got] == [1.5, 0, 2.5]
+
+
+def test_lines_are_checked_once(spark, capsys):
+    C.frame_lines(spark.range(3).selectExpr("concat('{\"n\": ', id, '}') AS value")).explain()
+    assert capsys.readouterr().out.count("lengthOfJsonArray") == 1
