@@ -196,20 +196,27 @@ def _shared_prefixes(text: np.ndarray, order: np.ndarray, cap: int) -> np.ndarra
     return np.minimum(out, cap)
 
 
-def _sort_by_doubling(names: np.ndarray) -> np.ndarray:
-    """Suffix order of a text in memory: ranks by 1, 2, 4, ... characters."""
+def _sort_by_doubling(names: np.ndarray, cap: int = 0) -> np.ndarray:
+    """Suffix order of a text in memory: ranks by 1, 2, 4, ... characters, until all
+    differ or, unless 0, at least ``cap`` characters are compared.
+
+    A rank is the place of the first suffix that has it, from 1.  Only suffixes that
+    share theirs are sorted again."""
     n, reach = len(names), 1
-    rank = names
+    order, todo = np.arange(n), np.arange(n)
+    rank, key = np.zeros(n + 1, np.int64), names
     while True:
-        key = rank * (n + 1)
-        key[: n - reach] += rank[reach:]
-        order = np.argsort(key, kind="stable")
-        key = key[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.append(0, np.cumsum(key[1:] != key[:-1])) + 1
-        if rank[order[-1]] == n:
+        by_key = np.argsort(key)
+        at, key = order[todo][by_key], key[by_key]
+        order[todo] = at
+        first = np.append(True, key[1:] != key[:-1])
+        rank[at] = todo[np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))] + 1
+        todo = todo[~(first & np.append(first[1:], True))]
+        if not len(todo) or (cap and reach >= cap):
             return order
-        reach = min(2 * reach, n)
+        at = order[todo]
+        key = rank[at] * (n + 1) + rank[np.minimum(at + reach, n)]
+        reach *= 2
 
 
 def _turning_points(text: np.ndarray, rising: np.ndarray) -> np.ndarray:
@@ -247,3 +254,11 @@ def sort_suffixes(text: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
     rising = _rising(text)
     turns = _turning_points(text, rising)
     return _induce(text, rising, turns, _shared_prefixes(text, turns, cap) if cap else None, cap)
+
+
+def sort_word_suffixes(text: np.ndarray, cap: int) -> tuple[np.ndarray, np.ndarray]:
+    """As ``sort_suffixes``, for a text of numbered words.  It has nearly as many
+    characters as places, so buckets by character don't pay; it is sorted in memory, by
+    the first ``cap`` words at least."""
+    order = _sort_by_doubling(text, cap)
+    return order, _shared_prefixes(text, order, cap)

@@ -98,6 +98,22 @@ def test_passages_of_over_fifty_words_are_cut(spark):
         assert (r.text == dict(docs)[r.doc_id]) if r.doc_id >= 100 else "saw the old ships" not in r.text
 
 
+@pytest.mark.parametrize("hot", [1, 5000])
+def test_text_loses_short_passages_of_over_fifty_words(spark, monkeypatch, tmp_path, hot):
+    monkeypatch.setattr(repeated_passages, "HOT_CONTEXTS", hot)
+    words = "so it was by the sea that we sat all day and saw the old ships go out to the far isles where no one had".split()
+    passage = (words * 3)[:51]
+    docs = [(i, f"{prose(900 + i, 60)} {' '.join(passage)}\n{prose(950 + i, 60)}") for i in range(5)]
+    docs += [(100 + i, f"{prose(800 + i, 60)} {' '.join(passage[:50])} {prose(850 + i, 60)}") for i in range(5)]
+    assert len(" ".join(passage)) < 400
+    got = repeated_passages.document_repeats(spark, folder_of(spark, docs, tmp_path)).collect()
+    assert len(got) == 10
+    for r in got:
+        text = dict(docs)[r.doc_id]
+        assert r.n_removed == 0 and r.kept_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert r.text == (text if r.doc_id >= 100 else text.replace(" ".join(passage), ""))
+
+
 def test_packing_tiles_every_document(spark, odd_folder):
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
     want = Counter()
