Search neither the whole table nor all records after each daily run

Symptom: daily_report_revisions looked through every day folder of the table after each day's run, and started a task for every partition of records only to see whether there were dead letters.
Evidence: over 7,032 records (31 runs) the partition search took 25 stages with 150 tasks, and the look for dead letters at least 186 tasks. The search grows with the square of the number of days.
Fix: rows are appended by table name, so the write itself adds new days to the catalog; the look for dead letters stops at the first partition that holds one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1248 -> 1051 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 1.30 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3373 -> 2689 s, shuffle 4.45 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 34.15 -> 7.98 GB, longest task 41 -> 20 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1061 -> 1106 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 1.30 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -28,13 +28,15 @@ def hours_of(day: dt.date) -> list[str]:
     return [f"{start + dt.timedelta(hours=h):%Y/%m/%d/%H}" for h in range(24)]
 
 
-def curate_day(spark: SparkSession, archive: str, folders: list[str], day: dt.date, table: str, dead_letters: str) -> None:
+def curate_day(spark: SparkSession, archive: str, folders: list[str], day: dt.date, table: str, dead_letters: str,
+               name: str | None = None) -> None:
     """Curate the payloads in some hour folders and append them as the run of ``day``.
-    Without valid readings the table stays as it is."""
+    Without valid readings the table stays as it is. New days become partitions of the
+    catalog table ``name``, if given."""
     payloads = stream.read_archived_payloads(spark, [f"{archive}/{f}" for f in folders])
     typed = SR.payload_readings(payloads).persist()
     try:
-        files.write_curated(C.curate(typed).withColumn("run_date", F.lit(day)), table)
+        files.write_curated(C.curate(typed).withColumn("run_date", F.lit(day)), table, table=name)
         files.write_dead_letters(C.dead_letters(typed, keep=["seq"]), dead_letters)
     finally:
         typed.unpersist()
@@ -64,8 +66,7 @@ def daily_report_revisions(spark: SparkSession, data_dir: str, target: str | Non
     first_hours = [dt.datetime.strptime(f, "%Y/%m/%d/%H") + dt.timedelta(seconds=timefmt.LOCAL_OFFSET_S) for f in folders]
     for day in sorted({h.date() for h in first_hours}):
         own = sorted(set(folders).intersection(hours_of(day)))
-        curate_day(spark, f"{base}/archive", own, day, path, f"{base}/dead_letters")
-        spark.catalog.recoverPartitions(name)
+        curate_day(spark, f"{base}/archive", own, day, path, f"{base}/dead_letters", name)
         spark.catalog.refreshTable(name)
         report = R.daily_avg_temperature(spark.table(name), day.isoformat()).transform(R.order_by_device)
         files.export_csv(report, f"{base}/reports/{day}")

@@ -53,15 +53,21 @@ def cluster_by_day(df: DataFrame, n: int | None = None) -> DataFrame:
     return df.hint("rebalance", *PARTITION_COLUMNS)
 
 
-def write_curated(df: DataFrame, path: str, n: int | None = None) -> None:
-    """Append Snappy Parquet partitioned by year/month/day; never overwrites."""
-    (
+def write_curated(df: DataFrame, path: str, n: int | None = None, table: str | None = None) -> None:
+    """Append Snappy Parquet partitioned by year/month/day; never overwrites.
+
+    Given the name of the catalog ``table`` over ``path``, the rows are appended by that
+    name, so that the catalog learns of new days without searching the folder for them."""
+    writer = (
         cluster_by_day(df, n)
         .write.mode("append")
         .option("compression", "snappy")
         .partitionBy(*PARTITION_COLUMNS)
-        .parquet(path)
     )
+    if table:
+        writer.format("parquet").saveAsTable(table)
+    else:
+        writer.parquet(path)
 
 
 def write_dead_letters(df: DataFrame, path: str | None) -> bool:
@@ -69,7 +75,8 @@ def write_dead_letters(df: DataFrame, path: str | None) -> bool:
 
     Returns whether anything was written.
     """
-    if not path or df.isEmpty():
+    # Unlike isEmpty, head stops at the first partition that holds a row.
+    if not path or not df.select(F.lit(1)).head(1):
         return False
     df.write.mode("append").json(path)
     return True

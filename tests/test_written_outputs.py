@@ -13,6 +13,7 @@ from kelvin.operators import reports as R
 from kelvin.plans import archive, consumer, history
 from kelvin.sources import files, stream
 from kelvin.streaming import jobs
+from kelvin.tables import catalog
 
 T0 = 1760540400
 
@@ -99,3 +100,27 @@ def test_one_device_is_read_from_one_bucket(spark, tmp_path, capsys):
     finally:
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
         spark.sql("DROP TABLE items_by_device")
+
+
+def test_rows_written_by_table_name_bring_their_days_into_the_catalog(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    name = catalog.register_table(spark, path, "written_by_name", "readings", "device_id STRING, run INT")
+    rows = spark.createDataFrame([("a", 2025, 10, 1), (None, 2025, 10, 2), ("a", 2025, 10, 1)], "device_id string, year int, month int, day int")
+    for run, part in enumerate([rows.where("day = 1"), rows.where("day > 2"), rows]):
+        files.write_curated(part.withColumn("run", F.lit(run)), path, table=name)  # ``run`` stands last here, not in the table
+    assert sorted(map(tuple, catalog.partitions(spark, name).collect())) == [(2025, 10, 1), (2025, 10, 2)]
+    assert sorted((r.run, r.day, r.device_id) for r in spark.table(name).collect()) == [(0, 1, "a"), (0, 1, "a"), (2, 1, "a"), (2, 1, "a"), (2, 2, None)]
+    assert spark.read.parquet(path).count() == 5
+
+
+def test_looking_for_dead_letters_stops_at_the_first(spark, tmp_path):
+    sc = spark.sparkContext
+    sc.setJobGroup("dead letters", "")
+    try:
+        assert files.write_dead_letters(spark.range(0, 80, 1, 8), f"{tmp_path}/dead")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = [s for j in status.getJobIdsForGroup("dead letters") for s in status.getJobInfo(j).stageIds]
+    assert sorted(status.getStageInfo(s).numTasks for s in stages) == [1, 8]  # the look, the write
+    assert spark.read.json(f"{tmp_path}/dead").count() == 80
