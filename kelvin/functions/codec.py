Decode each payload once when archiving the stream

Symptom: stream_to_curated decoded the base64 of each record several times over while it wrote the archive.
Evidence: the plan held the decoding four times and its format check five times for one column; over 703,549 records that stage took 13 s of JVM CPU.
Fix: text is checked with try_validate_utf8, which refers to the decoded bytes once, so the plan can share the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 630 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.26 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2891 -> 2207 s, shuffle 4.14 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 32.35 -> 7.92 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 716 -> 676 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.26 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -35,8 +35,8 @@ def decode_status(data: Column) -> Column:
 
 def decoded_text(data: Column) -> Column:
     """UTF-8 text of strict base64 data; null when either check fails."""
-    raw = decoded_bytes(data).cast("string")
-    return F.when(F.is_valid_utf8(raw), raw)
+    # One reference to the bytes: through when(valid, bytes) each use would decode them again.
+    return F.try_validate_utf8(decoded_bytes(data).cast("string"))
 
 
 def encode_text(text: Column) -> Column:

@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from kelvin.functions import codec
 from kelvin.operators import hot as H
 from kelvin.operators import reports as R
 from kelvin.plans import archive, consumer, history
@@ -124,3 +125,11 @@ def test_looking_for_dead_letters_stops_at_the_first(spark, tmp_path):
     stages = [s for j in status.getJobIdsForGroup("dead letters") for s in status.getJobInfo(j).stageIds]
     assert sorted(status.getStageInfo(s).numTasks for s in stages) == [1, 8]  # the look, the write
     assert spark.read.json(f"{tmp_path}/dead").count() == 80
+
+
+def test_archiving_decodes_each_payload_once(spark):
+    data = [encoded("a", 1, T0), base64.b64encode(b"\xff").decode(), "e30", "", None]  # the second is not UTF-8, the third lacks its padding
+    rows = spark.createDataFrame(list(enumerate(data)), "seq int, data string")
+    text = rows.select("seq", codec.decoded_text(F.col("data")).alias("text"))
+    assert text._jdf.queryExecution().optimizedPlan().toString().count("unbase64") == 1
+    assert [r.text for r in text.orderBy("seq").collect()] == [base64.b64decode(data[0]).decode(), None, None, "", None]
