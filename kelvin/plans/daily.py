@@ -34,7 +34,7 @@ def curate_day(spark: SparkSession, archive: str, folders: list[str], day: dt.da
     Without valid readings the table stays as it is. New days become partitions of the
     catalog table ``name``, if given."""
     payloads = stream.read_archived_payloads(spark, [f"{archive}/{f}" for f in folders])
-    typed = SR.payload_readings(payloads).persist()
+    typed = SR.curation_columns(SR.payload_readings(payloads)).persist()
     try:
         files.write_curated(C.curate(typed).withColumn("run_date", F.lit(day)), table, table=name)
         files.write_dead_letters(C.dead_letters(typed, keep=["seq"]), dead_letters)

Keep only what curation uses of each record in memory

Symptom: stream_to_curated and the daily runs kept each record's text twice in memory between writing curated rows and dead letters.
Evidence: the stage that parses and keeps 703,549 records took 20 s of JVM CPU, and executors reached 1,219 MB.
Fix: only the typed fields are kept, and the text of rejected records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 630 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.26 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2891 -> 2207 s, shuffle 4.14 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 32.35 -> 7.92 GB, longest task 59 -> 51 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 716 -> 676 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 1.26 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -169,6 +169,13 @@ def payload_readings(d: DataFrame) -> DataFrame:
     return typed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
 
 
+def curation_columns(typed: DataFrame) -> DataFrame:
+    """What curated rows and dead letters need of ``payload_readings``, with the text of
+    rejected records only: a fraction of the whole rows, for keeping in memory."""
+    text = F.when(~F.col("valid"), F.col("record"))
+    return typed.select("seq", "device_id", "temperature", "timestamp", "reason", "valid", text.alias("record"))
+
+
 def stream_dead_letter_counts_batch(envelopes: DataFrame) -> DataFrame:
     """Rejected records per UTC arrival hour and reason."""
     r = keep(stream_readings(envelopes), ~F.col("valid"))
@@ -206,7 +213,7 @@ def stream_to_curated(spark: SparkSession, data_dir: str, target: str | None = N
     base = target or run_dir(spark, "stream-to-curated")
     env = records(spark, data_dir)
     stream.write_archive_batch(stream.archive_rows(env), f"{base}/archive")
-    typed = payload_readings(stream.read_archived_payloads(spark, [f"{base}/archive"])).persist()
+    typed = curation_columns(payload_readings(stream.read_archived_payloads(spark, [f"{base}/archive"]))).persist()
     try:
         files.write_curated(C.curate(typed), f"{base}/curated")
         files.write_dead_letters(C.dead_letters(typed, keep=["seq"]), f"{base}/dead_letters")

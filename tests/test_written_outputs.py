@@ -9,9 +9,10 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from kelvin.functions import codec
+from kelvin.operators import curate as C
 from kelvin.operators import hot as H
 from kelvin.operators import reports as R
-from kelvin.plans import archive, consumer, history
+from kelvin.plans import archive, consumer, history, stream_records
 from kelvin.sources import files, stream
 from kelvin.streaming import jobs
 from kelvin.tables import catalog
@@ -133,3 +134,13 @@ def test_archiving_decodes_each_payload_once(spark):
     text = rows.select("seq", codec.decoded_text(F.col("data")).alias("text"))
     assert text._jdf.queryExecution().optimizedPlan().toString().count("unbase64") == 1
     assert [r.text for r in text.orderBy("seq").collect()] == [base64.b64decode(data[0]).decode(), None, None, "", None]
+
+
+def test_only_rejected_records_keep_their_text_for_curation(spark):
+    payloads = [json.dumps({"device_id": "a", "temperature": 1, "timestamp": T0}), "{}", None, ""]
+    rows = spark.createDataFrame([(i, p, "bad_base64" if p is None else "ok") for i, p in enumerate(payloads)], "seq long, payload string, status string")
+    typed = stream_records.payload_readings(rows)
+    kept = stream_records.curation_columns(typed)
+    assert [r.record for r in kept.orderBy("seq").collect()] == [None, "{}", None, ""]
+    for made in (C.curate, lambda d: C.dead_letters(d, keep=["seq"])):
+        assert sorted(map(str, made(kept).collect())) == sorted(map(str, made(typed).collect()))
