Keep single-precision vectors as narrow as they come

Symptom: op9_embedding_dedup spent most of its CPU time in the JVM, moving copies of vectors between stages.
Evidence: over 51,282 vectors it shuffled 497 MB, as each vector travels about 20 times, and each number was widened to double precision first.
Fix: single-precision vectors stay so in all tables and shuffles; distances are still computed in double precision.
Effect: at 0.6 GB of input CPU 303 -> 308 s, shuffle 1.01 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 138 -> 105 MB; at 6 GB of input CPU 3676 -> 2952 s, shuffle 52.79 -> 36.90 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.60 GB, longest task 263 -> 204 s, peak JVM execution memory of a task 638 -> 403 MB; with hot keys, at 0.6 GB of input CPU 347 -> 352 s, shuffle 0.72 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.14 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -59,7 +59,8 @@ def _cells(vectors: DataFrame, least: float) -> DataFrame:
                     cell = np.floor(block[:, 0] / np.sqrt(budget)).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([*(part[c] for c in part.schema.names), pa.array(np.full(len(part), i)), pa.array(cell)], [*part.schema.names, "block", "cell"])
 
-    return vectors.mapInArrow(run, "id long, copies long, label string, size int, embedding array<double>, block long, cell long")
+    embedding = vectors.schema["embedding"].dataType.simpleString()
+    return vectors.mapInArrow(run, f"id long, copies long, label string, size int, embedding {embedding}, block long, cell long")
 
 
 def _links_between(least: float):
@@ -146,7 +147,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     ``kept``, true where that is the row's own.  Rows without label or id, and
     vectors that are null, zero, or hold a null, infinite or undefined value,
     link with nothing.  Vectors of different length never link."""
-    numbers = F.col("embedding").cast("array<double>")
+    # Single precision stays as it is: each vector travels many times, and half as wide.
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    numbers = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     good = F.coalesce(finite & F.exists(numbers, lambda x: x != 0) & F.col("label").isNotNull() & F.col("vec_id").isNotNull(), F.lit(False))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), numbers.alias("embedding"), good.alias("good"))

@@ -226,6 +226,14 @@ def test_vector_links(spark, monkeypatch, tmp_path, tile):
     assert Counter(map(tuple, vector_dedup.embedding_links(spark, folder).collect())) == want
 
 
+def test_single_precision_vectors_are_not_widened(spark):
+    single = spark.createDataFrame(made_up_vectors(), "vec_id long, embedding array<float>, label int")
+    links = vector_dedup.near_duplicate_vectors(single)
+    assert "array<double>" not in links._jdf.queryExecution().analyzed().toString()
+    double = single.selectExpr("vec_id", "cast(embedding AS array<double>) AS embedding", "label")
+    assert Counter(map(tuple, links.collect())) == Counter(map(tuple, vector_dedup.near_duplicate_vectors(double).collect()))
+
+
 def test_scores_of_single_words(spark, odd_folder):
     rows = odd_documents()
     tokens = [[*"".join(c.lower() if c.isascii() else c for c in t or "").encode().split(), b""] for _, t in rows]
